@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlark.operators import deadletters as dl
 from ledgerlark.operators import rules
-from ledgerlark.session import ensure_utc
+from ledgerlark.session import ensure_utc, run_folder
+from ledgerlark.sources.sinks import read_keyed, write_batch
 from ledgerlark.sources import records
-from ledgerlark.sources.tables import ALERTS_TOPIC, read_table
+from ledgerlark.sources.tables import ALERTS_TOPIC, TRANSACTIONS_DLQ, read_table
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_ts", "key", "value", "ok", "txn_id", "account_id",
                    "amount", "currency", "type", "channel", "merchant_id", "event_time", "metadata", "error"]
@@ -68,3 +70,44 @@ def schema_evolution_read(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions of both producer versions read into the newer reader schema."""
     decoded = records.distinct_records(decoded_transactions(spark, folder))
     return records.read_with_defaults(decoded).select("partition", "offset", "ok", "txn_id", "geo_region", "version")
+
+
+def run_detector(envelope: DataFrame, out_dir: str, batch_id: int = 0, threshold=rules.DEFAULT_THRESHOLD,
+                 window_ms: int = 60_000, limit: int = 5, failed_at=None) -> None:
+    """The detector job over one batch of transaction records.
+
+    Writes alert records keyed by the input key to ``<out_dir>/alerts`` and
+    dead letters (undecodable records and null values, with the eight
+    headers) to ``<out_dir>/dead_letters``, each as the batch's partition.
+    Every input record is decoded, quarantined or dead-lettered as a
+    processing failure.  Rerunning a batch id rewrites the same rows.  A
+    failed dead-letter write fails the job.
+    """
+    failed_at = failed_at or dl.DEFAULT_CLOCK
+    decoded = records.decode_transactions(envelope)
+    distinct = records.distinct_records(decoded)
+    letters = (dl.dead_letters(dl.undecodable(distinct), "fraud-detector", failed_at)
+               .unionByName(dl.dead_letters(dl.null_values(distinct), "fraud-detector", failed_at)))
+    write_batch(letters.withColumn("topic", F.lit(TRANSACTIONS_DLQ)), f"{out_dir}/dead_letters", batch_id)
+    alerts = rules.fraud_alerts(decoded, threshold, window_ms, limit)
+    write_batch(records.encode_alert_records(alerts, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
+
+
+def read_alert_sink(spark: SparkSession, path: str) -> DataFrame:
+    """Alerts written by the detector, decoded back from their records, one per (partition, offset, rule)."""
+    written = read_keyed(spark, path, ["partition", "offset", "rule_name"])
+    envelope = written.select(F.col("topic"), F.col("partition"), F.col("offset"),
+                              F.lit(None).cast("timestamp").alias("timestamp"), F.col("key"),
+                              F.encode(F.col("value"), "UTF-8").alias("value"),
+                              F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))
+    decoded = records.decode_alerts(envelope)
+    return decoded.select("alert_id", "txn_id", "account_id", "rule_name", "severity", "detected_at", "details",
+                          "partition", "offset")
+
+
+def fraud_detector_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the detector job over the whole log and return the alerts it wrote."""
+    ensure_utc(spark)
+    out_dir = run_folder(spark, "detector")
+    run_detector(read_table(spark, folder, "txn_log"), out_dir, batch_id=0)
+    return read_alert_sink(spark, f"{out_dir}/alerts")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ledgerlark.operators import deadletters as dl
 from ledgerlark.operators import ingest
 from ledgerlark.operators.topology import topic_totals as _topic_totals
-from ledgerlark.session import ensure_utc
+from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources import records
-from ledgerlark.sources.tables import ALERTS_TOPIC, NOTIFICATIONS_TOPIC, TRANSACTIONS_TOPIC, read_table
+from ledgerlark.sources.sinks import read_sink, write_batch
+from ledgerlark.sources.tables import ALERTS_DLQ, ALERTS_TOPIC, NOTIFICATIONS_TOPIC, TRANSACTIONS_TOPIC, read_table
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_ts", "key", "value", "ok", "alert_id", "txn_id",
                    "account_id", "rule_name", "severity", "detected_at", "details", "error"]
@@ -110,3 +111,79 @@ def smoke_check(spark: SparkSession, folder: str) -> DataFrame:
     value = F.coalesce(F.col("value"), F.lit(0)).cast("bigint")
     return merged.select("check", value.alias("value"),
                          F.when(F.col("check") == "multi_notified", value == 0).otherwise(value > 0).alias("passed"))
+
+
+LEDGER_SCHEMA = ("consumer_group string, alert_id string, topic string, partition int, offset bigint, "
+                 "processed_at timestamp, txn_id string, account_id string, rule_name string, severity string, "
+                 "detected_at timestamp, details map<string,string>, notification_id string, customer_id string, "
+                 "channel string, status string, created_at timestamp, batch_id bigint")
+
+
+def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_dir: str, batch_id: int,
+                 group: str = ingest.DEFAULT_GROUP, clock: dt.datetime | None = None) -> DataFrame:
+    """One notifier batch: ingest alert deliveries once each, with all effects written per batch.
+
+    ``batch`` is alert-log envelope rows.  Markers are the static markers plus
+    those in the ledger from other batches; the batch's own ledger rows are
+    left out, so a rerun does not see its own rows as duplicates.  Effects:
+
+    - ``ledger``: one row per ingested alert holding its marker, stored alert
+      and notification, written in one partition write (all or nothing);
+    - ``events``: notification events keyed by customer id;
+    - ``rejects``: alerts of unknown accounts, without markers;
+    - ``dead_letters``: undecodable records (null values are skipped);
+    - ``outcomes``: the label of every delivery.
+
+    Each is the batch's partition of its table; a failed write fails the
+    batch.  Returns the batch's outcomes.
+    """
+    spark = batch.sparkSession
+    clock = clock or DEFAULT_CLOCK
+    decoded = records.distinct_records(records.decode_alerts(batch)).persist()
+    try:
+        ledger_path = f"{out_dir}/ledger"
+        earlier = (read_sink(spark, ledger_path, LEDGER_SCHEMA)
+                   .filter(F.col("batch_id") != F.lit(batch_id))
+                   .select("consumer_group", F.col("alert_id").alias("event_id")))
+        all_markers = markers.select("consumer_group", "event_id").unionByName(earlier)
+        outcomes = ingest.ingest_outcomes(ingest.deliveries(decoded), all_markers, accounts, group).persist()
+        notes = ingest.notification_rows(outcomes, clock)
+        ingested = outcomes.filter(F.col("outcome") == F.lit(ingest.INGESTED))
+        ledger = ingested.join(notes.select("alert_id", "notification_id", "channel", "status", "created_at"),
+                               "alert_id").select(
+            F.lit(group).alias("consumer_group"), "alert_id", "topic", "partition", "offset",
+            F.lit(clock).cast("timestamp").alias("processed_at"), "txn_id", "account_id", "rule_name", "severity",
+            "detected_at", "details", "notification_id", "customer_id", "channel", "status", "created_at")
+        write_batch(ledger, ledger_path, batch_id)
+        write_batch(ingest.notification_events(notes, NOTIFICATIONS_TOPIC), f"{out_dir}/events", batch_id)
+        write_batch(outcomes.filter(F.col("outcome") == F.lit(ingest.REJECTED))
+                    .select("alert_id", "account_id", "partition", "offset"), f"{out_dir}/rejects", batch_id)
+        write_batch(dl.dead_letters(dl.undecodable(decoded), group, clock).withColumn("topic", F.lit(ALERTS_DLQ)),
+                    f"{out_dir}/dead_letters", batch_id)
+        write_batch(outcomes.select(*OUTCOME_COLUMNS), f"{out_dir}/outcomes", batch_id)
+        outcomes.unpersist()
+    finally:
+        decoded.unpersist()
+    return spark.read.parquet(f"{out_dir}/outcomes").filter(F.col("batch_id") == F.lit(batch_id))
+
+
+def markers_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Markers written by the notifier (projection of the ledger)."""
+    return read_sink(spark, f"{out_dir}/ledger", LEDGER_SCHEMA).select(
+        "consumer_group", F.col("alert_id").alias("event_id"), "topic", F.col("partition").alias("partition_no"),
+        F.col("offset").alias("offset_no"), "processed_at")
+
+
+def stored_notifications(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Notifications table (projection of the ledger)."""
+    return read_sink(spark, f"{out_dir}/ledger", LEDGER_SCHEMA).select(
+        "notification_id", "alert_id", "customer_id", "channel", "status", "created_at")
+
+
+def notifier_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the notifier job over the whole alerts log and return every delivery's outcome."""
+    ensure_utc(spark)
+    out_dir = run_folder(spark, "notifier")
+    ingest_batch(read_table(spark, folder, "alert_log"), read_table(spark, folder, "processed_events"),
+                 read_table(spark, folder, "accounts"), out_dir, batch_id=0)
+    return spark.read.parquet(f"{out_dir}/outcomes").select(*OUTCOME_COLUMNS)
