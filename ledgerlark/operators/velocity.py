@@ -20,7 +20,8 @@ parallel prefix scan:
    Only keys spanning several chunks need this step, and its input is one row
    per chunk.
 3. Each chunk is scanned exactly once more, in parallel, starting from its
-   entry history.
+   entry history.  The scan runs once per Spark partition over rows sorted by
+   chunk and offset, so Python is entered once per partition, not per key.
 
 Every group handled by Python holds at most ``chunk_span`` offsets of one
 partition, whatever the key's share of the data.
@@ -65,23 +66,39 @@ def _fold_entries(window_ms: int):
     return fold
 
 
-def _scan_chunk(window_ms: int, limit: int):
-    """Sequential rule over one chunk, starting from its entry history."""
-
-    def scan(rows: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty:
-            return rows.assign(history_size=pd.Series(dtype="int32"), fires=pd.Series(dtype="bool"))
-        rows = rows.sort_values("offset", kind="stable")
-        hist = sorted(int(x) for x in entry["entry"].iloc[0]) if len(entry) else []
-        sizes = np.empty(len(rows), dtype=np.int32)
-        for i, t in enumerate(rows["t_ms"].to_numpy(dtype=np.int64)):
-            t = int(t)
-            cut = bisect_left(hist, t - window_ms)
-            if cut:
-                del hist[:cut]
-            insort(hist, t)
-            sizes[i] = len(hist)
-        return rows.assign(history_size=sizes, fires=sizes == limit)
+def _scan_partitions(window_ms: int, limit: int):
+    """Sequential rule over every chunk of a partition, rows sorted by (key, partition, chunk, offset).
+
+    A chunk's first row carries its entry history (``entry``, null when the
+    chunk starts with an empty history).  Chunks may span Arrow batches, so
+    the running history is carried from batch to batch.
+    """
+
+    def scan(batches):
+        current = None
+        hist: list[int] = []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf["key"].to_numpy(dtype=object)
+            parts = pdf["partition"].to_numpy()
+            chunks = pdf["chunk"].to_numpy()
+            times = pdf["t_ms"].to_numpy(dtype=np.int64)
+            entries = pdf["entry"].to_numpy(dtype=object)
+            sizes = np.empty(len(pdf), dtype=np.int32)
+            for i in range(len(pdf)):
+                group = (keys[i], parts[i], chunks[i])
+                if group != current:
+                    current = group
+                    e = entries[i]
+                    hist = sorted(int(x) for x in e) if e is not None else []
+                t = int(times[i])
+                cut = bisect_left(hist, t - window_ms)
+                if cut:
+                    del hist[:cut]
+                insort(hist, t)
+                sizes[i] = len(hist)
+            yield pdf.drop(columns=["entry"]).assign(history_size=sizes, fires=sizes == limit)
 
     return scan
 
@@ -99,13 +116,16 @@ def velocity_flags(keyed: DataFrame, window_ms: int = DEFAULT_WINDOW_MS, limit:
          .repartition(*_GROUP)
          .dropDuplicates(_GROUP + ["offset"]))
 
-    later = Window.partitionBy(*_GROUP).orderBy("offset").rowsBetween(1, Window.unboundedFollowing)
+    # Largest later time in the chunk, as a running max in descending offset order
+    # (a frame that grows one row at a time, so the window stays linear).
+    later = (Window.partitionBy(*_GROUP).orderBy(F.col("offset").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     summary = (v.select(*_GROUP, "offset", "t_ms")
                .withColumn("later_max", F.max("t_ms").over(later))
                .withColumn("survives", F.col("later_max").isNull()
                            | (F.col("t_ms") >= F.col("later_max") - F.lit(window_ms)))
                .groupBy(*_GROUP)
-               .agg(F.max("t_ms").alias("max_t"),
+               .agg(F.max("t_ms").alias("max_t"), F.min("offset").alias("first_offset"),
                     F.sort_array(F.collect_list(F.when(F.col("survives"), F.col("t_ms")))).alias("survivors")))
 
     per_key = Window.partitionBy("key")
@@ -117,15 +137,18 @@ def velocity_flags(keyed: DataFrame, window_ms: int = DEFAULT_WINDOW_MS, limit:
                .filter(F.col("chunks") > 1)
                .drop("chunks")
                .groupBy("key")
-               .applyInPandas(_fold_entries(window_ms), entry_schema))
-
-    out_schema = T.StructType(list(v.schema.fields) + [
+               .applyInPandas(_fold_entries(window_ms), entry_schema)
+               .join(summary.select(*_GROUP, "first_offset"), _GROUP)
+               .select(*_GROUP, F.col("first_offset").alias("offset"), "entry"))
+
+    # The entry rides on the chunk's first row only; v is already partitioned by
+    # (key, partition, chunk), so joining on those keys plus offset moves only entries.
+    with_entry = v.join(entries, _GROUP + ["offset"], "left").sortWithinPartitions(*_GROUP, "offset")
+    out_schema = T.StructType([f for f in with_entry.schema.fields if f.name != "entry"] + [
         T.StructField("history_size", T.IntegerType()),
         T.StructField("fires", T.BooleanType()),
     ])
-    return (v.groupBy(*_GROUP)
-            .cogroup(entries.groupBy(*_GROUP))
-            .applyInPandas(_scan_chunk(window_ms, limit), out_schema))
+    return with_entry.mapInPandas(_scan_partitions(window_ms, limit), out_schema)
 
 
 def sequential_velocity(times, window_ms: int = DEFAULT_WINDOW_MS, limit: int = DEFAULT_LIMIT):

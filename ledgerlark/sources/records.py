@@ -68,47 +68,65 @@ def distinct_records(envelope: DataFrame) -> DataFrame:
     return envelope.dropDuplicates(POSITION)
 
 
-class _Payload:
-    """Typed access to the fields of a parsed JSON payload column."""
+def _parse_payload(envelope: DataFrame, fields: list[str]) -> DataFrame:
+    """Parse each value once and probe each field's JSON type once.
 
-    def __init__(self, value: Column):
-        text = value.cast("string")
-        self.valid_utf8 = F.is_valid_utf8(text)
-        self.v = F.when(self.valid_utf8, F.try_parse_json(text))
-        self.is_object = F.schema_of_variant(self.v).startswith("OBJECT<")
+    The parsed variant and the type names are separate projections, so the
+    checks and typed reads below reference computed columns instead of
+    re-parsing the payload in every branch.
+    """
+    text = F.col("value").cast("string")
+    parsed = envelope.select("*", F.is_valid_utf8(text).alias("__utf8"),
+                             F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("__v"))
+    v = F.col("__v")
+    probes = [F.schema_of_variant(v).alias("__t")]
+    probes += [F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"__t_{f}") for f in fields]
+    return parsed.select("*", *probes)
+
+
+def _read_fields(probed: DataFrame, reads: dict[str, tuple[str, str]]) -> DataFrame:
+    """Typed reads ``name -> (field, type)`` of the parsed payload, each computed once."""
+    return probed.select("*", *[F.try_variant_get(F.col("__v"), f"$.{field}", dtype).alias(f"__g_{name}")
+                                for name, (field, dtype) in reads.items()])
+
+
+def _t(field: str) -> Column:
+    return F.col(f"__t_{field}")
+
+
+def _get(name: str) -> Column:
+    return F.col(f"__g_{name}")
+
+
+def _is_string(field: str) -> Column:
+    return F.coalesce(_t(field) == F.lit("STRING"), F.lit(False))
+
+
+def _is_enum(field: str, allowed) -> Column:
+    return _is_string(field) & F.coalesce(_get(field).isin(allowed), F.lit(False))
 
-    def type_of(self, field: str) -> Column:
-        return F.schema_of_variant(F.variant_get(self.v, f"$.{field}", "variant"))
 
-    def get(self, field: str, dtype: str) -> Column:
-        return F.try_variant_get(self.v, f"$.{field}", dtype)
+def _is_epoch_millis(field: str) -> Column:
+    return F.coalesce(_t(field).isin(_INTEGRAL), F.lit(False))
 
-    def is_string(self, field: str) -> Column:
-        return F.coalesce(self.type_of(field) == F.lit("STRING"), F.lit(False))
 
-    def is_enum(self, field: str, allowed) -> Column:
-        return self.is_string(field) & F.coalesce(self.get(field, "string").isin(allowed), F.lit(False))
+def _is_optional_string(field: str) -> Column:
+    return _t(field).isNull() | _t(field).isin("STRING", "VOID")
 
-    def is_epoch_millis(self, field: str) -> Column:
-        return F.coalesce(self.type_of(field).isin(_INTEGRAL), F.lit(False))
 
-    def is_optional_string(self, field: str) -> Column:
-        t = self.type_of(field)
-        return t.isNull() | t.isin("STRING", "VOID")
+def _is_optional_string_map(field: str) -> Column:
+    as_map = _get(f"{field}_variants")
+    all_strings = F.forall(F.map_values(as_map), lambda x: F.schema_of_variant(x) == F.lit("STRING"))
+    return (_t(field).isNull() | (_t(field) == F.lit("VOID"))
+            | (_t(field).startswith("OBJECT<") & F.coalesce(all_strings, F.lit(False))))
 
-    def is_optional_string_map(self, field: str) -> Column:
-        t = self.type_of(field)
-        as_map = self.get(field, "map<string,variant>")
-        all_strings = F.forall(F.map_values(as_map), lambda x: F.schema_of_variant(x) == F.lit("STRING"))
-        return t.isNull() | (t == F.lit("VOID")) | (t.startswith("OBJECT<") & F.coalesce(all_strings, F.lit(False)))
 
-    def is_money(self, field: str) -> Column:
-        """A JSON number with at most two decimals and magnitude under 10^12."""
-        t = self.type_of(field)
-        exact = self.get(field, "decimal(38,10)")
-        money = self.get(field, "decimal(14,2)")
-        return F.coalesce(t.rlike(_NUMERIC_PATTERN) & money.isNotNull() & (exact == money.cast("decimal(38,10)")),
-                          F.lit(False))
+def _is_money(field: str) -> Column:
+    """A JSON number with at most two decimals and magnitude under 10^12."""
+    exact = _get(f"{field}_exact")
+    money = _get(field)
+    return F.coalesce(_t(field).rlike(_NUMERIC_PATTERN) & money.isNotNull()
+                      & (exact == money.cast("decimal(38,10)")), F.lit(False))
 
 
 def _first_failure(checks) -> Column:
@@ -120,15 +138,49 @@ def _first_failure(checks) -> Column:
     return expr
 
 
-def _envelope_checks(value: Column, p: _Payload):
+def _envelope_checks():
     return [
-        (value.isNotNull(), "NullValue: record value is null"),
-        (p.valid_utf8, "DecodeError: value is not valid UTF-8"),
-        (p.v.isNotNull(), "DecodeError: value is not JSON"),
-        (p.is_object, "DecodeError: value is not a JSON object"),
+        (F.col("value").isNotNull(), "NullValue: record value is null"),
+        (F.col("__utf8"), "DecodeError: value is not valid UTF-8"),
+        (F.col("__v").isNotNull(), "DecodeError: value is not JSON"),
+        (F.col("__t").startswith("OBJECT<"), "DecodeError: value is not a JSON object"),
     ]
 
 
+def _decoded_flag() -> Column:
+    """``ok``: no check failed.
+
+    The always-true ``spark_partition_id() >= 0`` makes the flag
+    non-deterministic, which stops the optimizer from pushing filters on
+    ``ok`` (or on the typed columns) below the decode and inlining the whole
+    parse into them; the payload is then parsed once per record.
+    """
+    return F.col("error").isNull() & (F.spark_partition_id() >= F.lit(0))
+
+
+def _typed(col: Column, name: str) -> Column:
+    return F.when(F.col("ok"), col).alias(name)
+
+
+TRANSACTION_FIELDS = ["txn_id", "account_id", "amount", "currency", "type", "channel", "event_time", "merchant_id",
+                      "metadata", "geo_region"]
+ALERT_FIELDS = ["alert_id", "txn_id", "account_id", "rule_name", "severity", "detected_at", "details"]
+
+TRANSACTION_READS = {
+    "txn_id": ("txn_id", "string"), "account_id": ("account_id", "string"), "amount": ("amount", "decimal(14,2)"),
+    "amount_exact": ("amount", "decimal(38,10)"), "currency": ("currency", "string"), "type": ("type", "string"),
+    "channel": ("channel", "string"), "merchant_id": ("merchant_id", "string"),
+    "event_time": ("event_time", "bigint"), "metadata": ("metadata", "map<string,string>"),
+    "metadata_variants": ("metadata", "map<string,variant>"), "geo_region": ("geo_region", "string"),
+}
+ALERT_READS = {
+    "alert_id": ("alert_id", "string"), "txn_id": ("txn_id", "string"), "account_id": ("account_id", "string"),
+    "rule_name": ("rule_name", "string"), "severity": ("severity", "string"),
+    "detected_at": ("detected_at", "bigint"), "details": ("details", "map<string,string>"),
+    "details_variants": ("details", "map<string,variant>"),
+}
+
+
 def decode_transactions(envelope: DataFrame) -> DataFrame:
     """Type every record as a Transaction; bad records keep bytes and a reason.
 
@@ -136,83 +188,68 @@ def decode_transactions(envelope: DataFrame) -> DataFrame:
     ``key_bytes``, ``value`` (original bytes), ``ok``, the Transaction columns
     (all null unless ``ok``) and ``error``.
     """
-    p = _Payload(F.col("value"))
-    checks = _envelope_checks(F.col("value"), p) + [
-        (p.is_string("txn_id"), "DecodeError: txn_id missing or not a string"),
-        (p.is_string("account_id"), "DecodeError: account_id missing or not a string"),
-        (p.is_money("amount"), "DecodeError: amount is not a number with two decimals under 10^12"),
-        (p.is_string("currency"), "DecodeError: currency missing or not a string"),
-        (p.is_enum("type", TRANSACTION_TYPES), "DecodeError: type is not DEBIT, CREDIT or TRANSFER"),
-        (p.is_enum("channel", TRANSACTION_CHANNELS), "DecodeError: channel is not ATM, POS, ONLINE or BRANCH"),
-        (p.is_epoch_millis("event_time"), "DecodeError: event_time is not integer epoch milliseconds"),
-        (p.is_optional_string("merchant_id"), "DecodeError: merchant_id is not a string"),
-        (p.is_optional_string_map("metadata"), "DecodeError: metadata is not an object of strings"),
+    checks = _envelope_checks() + [
+        (_is_string("txn_id"), "DecodeError: txn_id missing or not a string"),
+        (_is_string("account_id"), "DecodeError: account_id missing or not a string"),
+        (_is_money("amount"), "DecodeError: amount is not a number with two decimals under 10^12"),
+        (_is_string("currency"), "DecodeError: currency missing or not a string"),
+        (_is_enum("type", TRANSACTION_TYPES), "DecodeError: type is not DEBIT, CREDIT or TRANSFER"),
+        (_is_enum("channel", TRANSACTION_CHANNELS), "DecodeError: channel is not ATM, POS, ONLINE or BRANCH"),
+        (_is_epoch_millis("event_time"), "DecodeError: event_time is not integer epoch milliseconds"),
+        (_is_optional_string("merchant_id"), "DecodeError: merchant_id is not a string"),
+        (_is_optional_string_map("metadata"), "DecodeError: metadata is not an object of strings"),
     ]
-    error = _first_failure(checks)
-    ok = error.isNull()
-
-    def typed(col: Column, name: str) -> Column:
-        return F.when(F.col("ok"), col).alias(name)
-
-    return (envelope
-            .withColumn("error", error)
-            .withColumn("ok", ok)
-            .select(
-                "topic", "partition", "offset",
-                F.col("timestamp").alias("record_ts"),
-                F.col("key").cast("string").alias("key"),
-                F.col("key").alias("key_bytes"),
-                "value", "ok",
-                typed(p.get("txn_id", "string"), "txn_id"),
-                typed(p.get("account_id", "string"), "account_id"),
-                typed(p.get("amount", "decimal(14,2)"), "amount"),
-                typed(p.get("currency", "string"), "currency"),
-                typed(p.get("type", "string"), "type"),
-                typed(p.get("channel", "string"), "channel"),
-                typed(p.get("merchant_id", "string"), "merchant_id"),
-                typed(F.timestamp_millis(p.get("event_time", "bigint")), "event_time"),
-                typed(p.get("metadata", "map<string,string>"), "metadata"),
-                F.when(p.v.isNotNull() & F.col("ok"), p.type_of("geo_region").isNotNull()).alias("has_geo_region"),
-                typed(p.get("geo_region", "string"), "geo_region"),
-                "error",
-            ))
+    probed = _read_fields(_parse_payload(envelope, TRANSACTION_FIELDS), TRANSACTION_READS)
+    checked = probed.withColumn("error", _first_failure(checks)).withColumn("ok", _decoded_flag())
+    return checked.select(
+        "topic", "partition", "offset",
+        F.col("timestamp").alias("record_ts"),
+        F.col("key").cast("string").alias("key"),
+        F.col("key").alias("key_bytes"),
+        "value", "ok",
+        _typed(_get("txn_id"), "txn_id"),
+        _typed(_get("account_id"), "account_id"),
+        _typed(_get("amount"), "amount"),
+        _typed(_get("currency"), "currency"),
+        _typed(_get("type"), "type"),
+        _typed(_get("channel"), "channel"),
+        _typed(_get("merchant_id"), "merchant_id"),
+        _typed(F.timestamp_millis(_get("event_time")), "event_time"),
+        _typed(_get("metadata"), "metadata"),
+        _typed(_t("geo_region").isNotNull(), "has_geo_region"),
+        _typed(_get("geo_region"), "geo_region"),
+        "error",
+    )
 
 
 def decode_alerts(envelope: DataFrame) -> DataFrame:
     """Type every record as a FraudAlert; bad records keep bytes and a reason."""
-    p = _Payload(F.col("value"))
-    checks = _envelope_checks(F.col("value"), p) + [
-        (p.is_string("alert_id"), "DecodeError: alert_id missing or not a string"),
-        (p.is_string("txn_id"), "DecodeError: txn_id missing or not a string"),
-        (p.is_string("account_id"), "DecodeError: account_id missing or not a string"),
-        (p.is_string("rule_name"), "DecodeError: rule_name missing or not a string"),
-        (p.is_enum("severity", SEVERITIES), "DecodeError: severity is not LOW, MEDIUM or HIGH"),
-        (p.is_epoch_millis("detected_at"), "DecodeError: detected_at is not integer epoch milliseconds"),
-        (p.is_optional_string_map("details"), "DecodeError: details is not an object of strings"),
+    checks = _envelope_checks() + [
+        (_is_string("alert_id"), "DecodeError: alert_id missing or not a string"),
+        (_is_string("txn_id"), "DecodeError: txn_id missing or not a string"),
+        (_is_string("account_id"), "DecodeError: account_id missing or not a string"),
+        (_is_string("rule_name"), "DecodeError: rule_name missing or not a string"),
+        (_is_enum("severity", SEVERITIES), "DecodeError: severity is not LOW, MEDIUM or HIGH"),
+        (_is_epoch_millis("detected_at"), "DecodeError: detected_at is not integer epoch milliseconds"),
+        (_is_optional_string_map("details"), "DecodeError: details is not an object of strings"),
     ]
-    error = _first_failure(checks)
-
-    def typed(col: Column, name: str) -> Column:
-        return F.when(F.col("ok"), col).alias(name)
-
-    return (envelope
-            .withColumn("error", error)
-            .withColumn("ok", F.col("error").isNull())
-            .select(
-                "topic", "partition", "offset",
-                F.col("timestamp").alias("record_ts"),
-                F.col("key").cast("string").alias("key"),
-                F.col("key").alias("key_bytes"),
-                "value", "ok",
-                typed(p.get("alert_id", "string"), "alert_id"),
-                typed(p.get("txn_id", "string"), "txn_id"),
-                typed(p.get("account_id", "string"), "account_id"),
-                typed(p.get("rule_name", "string"), "rule_name"),
-                typed(p.get("severity", "string"), "severity"),
-                typed(F.timestamp_millis(p.get("detected_at", "bigint")), "detected_at"),
-                typed(p.get("details", "map<string,string>"), "details"),
-                "error",
-            ))
+    probed = _read_fields(_parse_payload(envelope, ALERT_FIELDS), ALERT_READS)
+    checked = probed.withColumn("error", _first_failure(checks)).withColumn("ok", _decoded_flag())
+    return checked.select(
+        "topic", "partition", "offset",
+        F.col("timestamp").alias("record_ts"),
+        F.col("key").cast("string").alias("key"),
+        F.col("key").alias("key_bytes"),
+        "value", "ok",
+        _typed(_get("alert_id"), "alert_id"),
+        _typed(_get("txn_id"), "txn_id"),
+        _typed(_get("account_id"), "account_id"),
+        _typed(_get("rule_name"), "rule_name"),
+        _typed(_get("severity"), "severity"),
+        _typed(F.timestamp_millis(_get("detected_at")), "detected_at"),
+        _typed(_get("details"), "details"),
+        "error",
+    )
 
 
 def read_with_defaults(decoded: DataFrame, default_geo_region: str = "unknown") -> DataFrame:
