@@ -94,3 +94,14 @@ def alert_groups(states: DataFrame) -> DataFrame:
             .withColumn("repeat_interval_s",
                         F.when(F.col("severity") == F.lit("critical"), F.lit(CRITICAL_REPEAT_S))
                         .otherwise(F.lit(DEFAULT_REPEAT_S)).cast("int")))
+
+
+# Reference SQL (DuckDB dialect) for certificate expiry at 2026-03-11T00:00:00Z.
+CERT_EXPIRY_SQL = """
+SELECT DISTINCT instance, subject, not_after,
+       epoch_us(not_after) // 1000000 - epoch_us(TIMESTAMPTZ '2026-03-11 00:00:00+00') // 1000000 AS seconds_left,
+       epoch_us(not_after) // 1000000 - epoch_us(TIMESTAMPTZ '2026-03-11 00:00:00+00') // 1000000 < 1209600
+         AS expiring_soon,
+       epoch_us(not_after) // 1000000 - epoch_us(TIMESTAMPTZ '2026-03-11 00:00:00+00') // 1000000 < 0 AS expired
+FROM certificates WHERE not_after IS NOT NULL
+"""

@@ -91,3 +91,18 @@ def soak_drift_report(samples: DataFrame, warmup_minutes: int = 30) -> DataFrame
             .select("run", "metric", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                     F.when(F.col("n") >= 2, F.col("slope")).alias("slope_per_hour"),
                     "mean", "first", "last"))
+
+
+# Reference SQL (DuckDB dialect) for the per-minute delivery counters.
+DELIVERY_COUNTERS_SQL = """
+WITH m AS (
+  SELECT date_trunc('minute', sent_at) AS minute,
+         count(*) FILTER (WHERE outcome = 'OK') AS ok,
+         count(*) FILTER (WHERE outcome = 'FAILED') AS failed
+  FROM producer_sends GROUP BY 1
+)
+SELECT minute, ok, failed,
+       CAST(sum(ok) OVER (ORDER BY minute) AS BIGINT) AS ok_total,
+       CAST(sum(failed) OVER (ORDER BY minute) AS BIGINT) AS failed_total
+FROM m
+"""

@@ -66,3 +66,34 @@ def apply_retention(log: DataFrame, as_of: dt.datetime) -> DataFrame:
     hours = retention_hours(F.col("topic"))
     cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(hours=hours)
     return log.filter(hours.isNull() | (F.col("timestamp") >= cutoff))
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the topic figures.
+TOPIC_TOTALS_SQL = """
+WITH logs AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM txn_log
+  UNION SELECT DISTINCT topic, "partition", "offset" FROM alert_log
+  UNION SELECT DISTINCT topic, "partition", "offset" FROM dead_letters
+), ends AS (
+  SELECT topic, "partition", max("offset") + 1 AS end_offset, count(*) AS records FROM logs GROUP BY 1, 2
+)
+SELECT topic, CAST(count(*) AS INTEGER) AS partitions, CAST(sum(end_offset) AS BIGINT) AS messages,
+       CAST(sum(records) AS BIGINT) AS records
+FROM ends GROUP BY topic
+"""
+
+CONSUMER_LAG_SQL = """
+WITH logs AS (
+  SELECT topic, "partition", "offset" FROM txn_log
+  UNION ALL SELECT topic, "partition", "offset" FROM alert_log
+  UNION ALL SELECT topic, "partition", "offset" FROM dead_letters
+), ends AS (
+  SELECT topic, "partition", max("offset") + 1 AS end_offset FROM logs GROUP BY 1, 2
+), lag AS (
+  SELECT c.consumer_group, c.topic, c."partition", e.end_offset, c.committed, e.end_offset - c.committed AS lag
+  FROM committed_offsets c JOIN ends e ON c.topic = e.topic AND c."partition" = e."partition"
+)
+SELECT *, CAST(sum(lag) OVER (PARTITION BY consumer_group) AS BIGINT) AS group_total,
+       max(lag) OVER (PARTITION BY consumer_group, topic) AS group_topic_max
+FROM lag
+"""
