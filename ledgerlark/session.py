@@ -67,6 +67,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if ":" not in local.split("/", 1)[0]:
+        os.makedirs(local, exist_ok=True)
     return path
