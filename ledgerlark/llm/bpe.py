@@ -167,6 +167,23 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
         run, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
 
 
+def encode_ids(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """doc_id, n_tokens and ids for every whole text; null text has no ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks)
+        for batch in text_slices(batches, "text", 1 << 20):
+            found = codec.encode(texts_of(batch, "text"))
+            sizes = np.array([len(ids) for ids in found], np.int64)
+            ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                           pa.array(np.concatenate(found), pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), ids],
+                                             ["doc_id", "n_tokens", "ids"])
+
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids array<int>")
+
+
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id and the decoded bytes of every row of ids; null ids give no bytes."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlark.llm import bits
+from ledgerlark.llm.columns import computed_once
 
 WINDOW = 5
 LEAST = 0.8
@@ -54,11 +55,6 @@ def windows(words: Column, size: int = WINDOW) -> Column:
     return F.coalesce(found, F.array().cast("array<bigint>"))
 
 
-def _computed_once(value: Column) -> Column:
-    """Keeps filters on the value from being evaluated below, where they would compute it a second time."""
-    return F.when(F.spark_partition_id() >= 0, value)
-
-
 def _share(own: Column, other: Column) -> Column:
     return F.size(F.array_intersect(own, other)) / F.size(F.array_distinct(own))
 
@@ -91,20 +87,20 @@ def find(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: float
 
     found = F.filter(windows(F.col("template"), size), listed.might_hold)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        _computed_once(template(tokens(F.col("text")))).alias("template"))
-    hits = texts.select("doc_id", "text", _computed_once(F.array_distinct(found)).alias("found"))
+                        computed_once(template(tokens(F.col("text")))).alias("template"))
+    hits = texts.select("doc_id", "text", computed_once(F.array_distinct(found)).alias("found"))
     pairs = hits.withColumn("anchor", F.explode("found")).join(anchors, "anchor").where(
         F.get(F.array_intersect("anchors", "found"), F.lit(0)) == F.col("anchor"))
 
-    pairs = pairs.select("*", _computed_once(tokens(F.col("text"))).alias("doc"))
-    pairs = pairs.select("*", _computed_once(windows(template(F.col("doc")), size)).alias("doc_windows"))
-    lower = lambda c: F.transform(c, F.lower)
+    pairs = pairs.select("*", computed_once(tokens(F.col("text"))).alias("doc"))
+    pairs = pairs.select("*", computed_once(windows(template(F.col("doc")), size)).alias("doc_windows"))
+    lower = lambda c: F.transform(c, F.lower)
     slots = _slots(F.col("item"), F.col("doc"), F.col("item_windows"), F.col("doc_windows"), size)
     scored = pairs.select(
         "doc_id", "item_id", F.xxhash64("doc_id", "text").alias("key"),
-        _computed_once(_share(F.col("item_windows"), F.col("doc_windows"))).alias("coverage"),
-        _computed_once(_share(windows(lower("item"), size), windows(lower("doc"), size)) >= least).alias("verbatim"),
-        _computed_once(slots).alias("slots"))
+        computed_once(_share(F.col("item_windows"), F.col("doc_windows"))).alias("coverage"),
+        computed_once(_share(windows(lower("item"), size), windows(lower("doc"), size)) >= least).alias("verbatim"),
+        computed_once(slots).alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.item")))
     return scored.where((F.col("coverage") >= least) & (F.col("verbatim") | consistent)).drop("slots")
 

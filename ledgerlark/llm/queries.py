@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.llm import bpe, decontaminate, secrets, simhash, urls
+from ledgerlark.llm import (
+    bpe,
+    decontaminate,
+    langid,
+    licences,
+    maintext,
+    neighbours,
+    secrets,
+    simhash,
+    surrogates,
+    urls,
+)
+from ledgerlark.session import checkpoint_root
 from ledgerlark.sources.tables import read_table
 
 URL_RULES = [
@@ -17,14 +29,19 @@ URL_RULES = [
 ]
 
 
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    checkpoint_root(spark)  # operators cut their lineage there
+    return read_table(spark, folder, name)
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    return bpe.round_trip(read_table(spark, folder, "documents"), bpe.read_ranks())
+    return bpe.round_trip(_table(spark, folder, "documents"), bpe.read_ranks())
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of the pattern matches, and all spans."""
-    found = secrets.scan(read_table(spark, folder, "documents"))
+    found = secrets.scan(_table(spark, folder, "documents"))
 
     def count(kind: str):
         return F.size(F.filter(F.split("base_spans", ","), lambda s: s.startswith(f"{kind}:"))).cast("long")
@@ -35,16 +52,48 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed, and by which rule."""
-    return urls.judge(spark, read_table(spark, folder, "pages"), URL_RULES)
+    return urls.judge(spark, _table(spark, folder, "pages"), URL_RULES)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    found = simhash.group(read_table(spark, folder, "documents"))
+    found = simhash.group(_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages that documents contain, word for word or with other values."""
-    found = decontaminate.find(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    found = decontaminate.find(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.drop("key")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return maintext.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, predicted by a model that a third of the documents had no part in."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)))
+    return langid.predict(docs, langid.fit(docs.where("not held_out")), ("doc_id", "held_out"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to each vector whose id is divisible by 20."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.scan(_table(spark, folder, "documents"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    The key comes from the session setting ``spark.ledgerlark.surrogateKey``; without it surrogates are repeatable but
+    not secret.
+    """
+    key = spark.conf.get("spark.ledgerlark.surrogateKey", "unset")
+    return surrogates.replace(_table(spark, folder, "documents"), key)

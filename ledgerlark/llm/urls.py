@@ -59,7 +59,7 @@ def cascade(listed: DataFrame, universe: DataFrame, n_listed: int, n_universe: i
     Only the first level reads the universe.  Its rate is set so that about as many other keys pass as are listed,
     so every level's size follows from the list, not from the corpus.
     """
-    hashed = lambda df, level: df.withColumn("hash", F.xxhash64(F.lit(level), "key"))
+    hashed = lambda df, level: df.withColumn("hash", F.xxhash64(F.lit(level), "key"))
     inside, outside = listed, universe.join(listed, "key", "left_anti")
     n_inside, rate, levels = n_listed, min(0.5, max(n_listed, 1) / max(n_universe, 1)), []
     while n_inside and len(levels) < MAX_LEVELS:
