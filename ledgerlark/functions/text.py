@@ -9,6 +9,21 @@ from pyspark.sql import functions as F
 MAX_ERROR_CHARS = 512
 
 
+def strict_json(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON value, else null.
+
+    The parser ignores what follows a value, so the text is read as the first of two array elements.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == "~end~") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def valid_text(data: Column) -> Column:
+    """UTF-8 bytes as text; null if they are not valid."""
+    return F.try_validate_utf8(data.cast("string"))
+
+
 def one_line_error(message: Column) -> Column:
     """Null becomes empty, every CR and LF becomes a space, then cut to 512 characters."""
     return F.substring(F.translate(F.coalesce(message, F.lit("")), "\r\n", "  "), 1, MAX_ERROR_CHARS)

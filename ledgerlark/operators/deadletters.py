@@ -181,10 +181,28 @@ def dlq_triage(headers: DataFrame) -> DataFrame:
 
 
 # Failures whose cause chain holds a decode error are final; others are retried.
-DECODE_ERROR_CLASSES = ["DecodeError"]
+DECODE_ERROR_CLASSES = ["DecodeError", "codec.RecordDecodeException"]
 DEFAULT_RETRIES = 2
 
 
+def consumer_failures(attempts: DataFrame, group: str) -> DataFrame:
+    """Deliveries that a consumer group failed to process for good, one row each.
+
+    The attempt with the highest number decides.  A decode error is final at once; any other error is after
+    ``1 + DEFAULT_RETRIES`` attempts.  ``raw_value`` is the record's bytes, or those that a decode error carries.
+    """
+    columns = ["attempt", "failed_at", "key", "value", "causes"]
+    last = (attempts.filter(F.col("consumer_group") == F.lit(group)).groupBy("topic", "partition", "offset")
+            .agg(F.max_by(F.struct(*columns), "attempt").alias("a")).select("topic", "partition", "offset", "a.*"))
+    decode = F.filter("causes", lambda c: c["error_class"].isin(DECODE_ERROR_CLASSES))
+    carried = F.filter(decode, lambda c: c["data"].isNotNull())
+    return last.filter((F.size(decode) > 0) | (F.col("attempt") > DEFAULT_RETRIES)).select(
+        "topic", "partition", "offset", F.col("attempt").cast("int").alias("attempts"), "failed_at", "key",
+        F.transform("causes", lambda c: F.struct(c["error_class"].alias("error_class"), c["message"].alias("message")))
+        .alias("causes"),
+        F.coalesce(F.col("value"), F.get(carried, F.lit(0))["data"]).alias("raw_value"))
+
+
 def failure_disposition(failures: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
     """Classify consumer failures by their cause chain.
 

@@ -50,7 +50,7 @@ def ingest_outcomes(delivered: DataFrame, markers: DataFrame, accounts: DataFram
                     group: str = DEFAULT_GROUP) -> DataFrame:
     """Label every delivery INGESTED, DUPLICATE or REJECTED.
 
-    A marker wins over an unknown account.  Output keeps the delivery's
+    A marker, or an earlier delivery that was ingested, wins over an unknown account.  Output keeps the delivery's
     position, alert fields, ``outcome`` and ``customer_id`` (INGESTED only).
     """
     owners = accounts.select("account_id", F.col("customer_id").alias("owner"))
@@ -63,7 +63,8 @@ def ingest_outcomes(delivered: DataFrame, markers: DataFrame, accounts: DataFram
                 .join(marked, "alert_id", "left"))
     is_first = ((F.col("first_known.partition") == F.col("partition"))
                 & (F.col("first_known.offset") == F.col("offset")))
-    outcome = (F.when(F.col("marked").isNotNull(), F.lit(DUPLICATE))
+    ingested_before = F.struct("partition", "offset") > F.col("first_known")
+    outcome = (F.when(F.col("marked").isNotNull() | F.coalesce(ingested_before, F.lit(False)), F.lit(DUPLICATE))
                .when(F.col("owner").isNull(), F.lit(REJECTED))
                .when(is_first, F.lit(INGESTED))
                .otherwise(F.lit(DUPLICATE)))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlark.functions.text import strict_json
 from ledgerlark.operators.topk import top_k_per_group
 
 PAYMENT_SERVICES = ["txn-producer", "fraud-detector", "notifier"]
@@ -43,7 +44,8 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     ``timestamp`` field; a missing or invalid timestamp, and every plain
     line, keeps the ingest time.
     """
-    v = F.try_parse_json(F.col("line"))
+    lines = lines.dropDuplicates().select("*", strict_json(F.col("line")).alias("parsed"))
+    v = F.col("parsed")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
     def string_field(name: str) -> F.Column:
@@ -51,7 +53,7 @@ def parse_logs(lines: DataFrame) -> DataFrame:
         return F.when(is_object & (kind == F.lit("STRING")), F.variant_get(v, f"$.{name}", "string"))
 
     event_ts = _rfc3339(string_field("timestamp"))
-    return (lines.dropDuplicates()
+    return (lines
             .select(F.regexp_replace("container", "^/", "").alias("container"), "service", "stream",
                     F.col("ts").alias("ingest_ts"),
                     F.coalesce(event_ts, F.col("ts")).alias("ts"),

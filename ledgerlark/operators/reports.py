@@ -60,6 +60,8 @@ def staged_load_report(sends: DataFrame, target_ms: float = LATENCY_TARGET_MS) -
     )
 
 
+# Readings such as 5d or NaN, which a cast takes for numbers, are not.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 SOAK_METRICS = ["notifier_heap_mb", "broker_log_gb", "notifier_lag"]
 
 
@@ -74,7 +76,7 @@ def soak_drift_report(samples: DataFrame, warmup_minutes: int = 30) -> DataFrame
     stack = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("raw")) for m in SOAK_METRICS]))
     long = after.select("run", "t", "t0", stack.alias("m")).select(
         "run", "t", "t0", "m.metric",
-        F.col("m.raw").try_cast("double").alias("value"))
+        F.when(F.col("m.raw").rlike(NUMBER), F.col("m.raw").try_cast("double")).alias("value"))
     hours = (F.unix_micros("t") - F.unix_micros("t0")) / F.lit(3.6e9)
     readings = long.withColumn("value", F.when(~F.isnan("value") & ~F.col("value").isin(float("inf"), float("-inf")),
                                                F.col("value"))).withColumn("h", hours)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Retention per topic in hours: transactions 7 days, alerts 30 days,
@@ -46,26 +48,24 @@ def consumer_lag(log: DataFrame, committed: DataFrame) -> DataFrame:
                     "group_topic_max"))
 
 
-def retention_hours(topic) -> F.Column:
-    """Retention of a topic in hours, null where no policy applies."""
-    expr = None
-    for name, hours in RETENTION_HOURS_BY_TOPIC.items():
-        cond = topic == F.lit(name)
-        expr = F.when(cond, F.lit(hours)) if expr is None else expr.when(cond, F.lit(hours))
-    for suffix, hours in RETENTION_HOURS_BY_SUFFIX.items():
-        expr = expr.when(topic.endswith(suffix), F.lit(hours))
-    return expr
-
-
 def apply_retention(log: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Records still inside their topic's retention at ``as_of``; topics with no policy keep everything.
 
-    The predicate is a plain timestamp comparison, so it prunes Parquet row
-    groups and date partitions by statistics.
+    Each topic is compared with a literal cut-off, which the file scan can check against its row groups' statistics.
     """
-    hours = retention_hours(F.col("topic"))
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(hours=hours)
-    return log.filter(hours.isNull() | (F.col("timestamp") >= cutoff))
+    topic = F.col("topic")
+
+    def since(hours: int) -> Column:
+        return F.col("timestamp") >= F.lit(as_of - dt.timedelta(hours=hours))
+
+    named = topic.isin(list(RETENTION_HOURS_BY_TOPIC))
+    ended = [topic.endswith(suffix) for suffix in RETENTION_HOURS_BY_SUFFIX]
+    live = topic.isNull() | ~reduce(or_, ended, named)
+    for name, hours in RETENTION_HOURS_BY_TOPIC.items():
+        live = live | ((topic == name) & since(hours))
+    for suffix, hours in RETENTION_HOURS_BY_SUFFIX.items():
+        live = live | (topic.endswith(suffix) & ~named & since(hours))
+    return log.filter(live)
 
 
 # Reference SQL (DuckDB dialect, tables as views) for the topic figures.

@@ -141,9 +141,10 @@ def velocity_flags(keyed: DataFrame, window_ms: int = DEFAULT_WINDOW_MS, limit:
                .join(summary.select(*_GROUP, "first_offset"), _GROUP)
                .select(*_GROUP, F.col("first_offset").alias("offset"), "entry"))
 
-    # The entry rides on the chunk's first row only; v is already partitioned by
-    # (key, partition, chunk), so joining on those keys plus offset moves only entries.
-    with_entry = v.join(entries, _GROUP + ["offset"], "left").sortWithinPartitions(*_GROUP, "offset")
+    # The entry rides on the chunk's first row only.  The join may deal rows out by offset as well, so each
+    # (key, partition, chunk) is brought together again before it is scanned in order.
+    with_entry = (v.join(entries, _GROUP + ["offset"], "left")
+                  .repartition(*_GROUP).sortWithinPartitions(*_GROUP, "offset"))
     out_schema = T.StructType([f for f in with_entry.schema.fields if f.name != "entry"] + [
         T.StructField("history_size", T.IntegerType()),
         T.StructField("fires", T.BooleanType()),

@@ -95,7 +95,7 @@ def run_detector(envelope: DataFrame, out_dir: str, batch_id: int = 0, threshold
 
 def read_alert_sink(spark: SparkSession, path: str) -> DataFrame:
     """Alerts written by the detector, decoded back from their records, one per (partition, offset, rule)."""
-    written = read_keyed(spark, path, ["partition", "offset", "rule_name"])
+    written = read_keyed(spark, path, ["partition", "offset", "rule_name"], records.ALERT_RECORD_SCHEMA)
     envelope = written.select(F.col("topic"), F.col("partition"), F.col("offset"),
                               F.lit(None).cast("timestamp").alias("timestamp"), F.col("key"),
                               F.encode(F.col("value"), "UTF-8").alias("value"),

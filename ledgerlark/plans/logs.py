@@ -14,6 +14,9 @@ from ledgerlark.sources.tables import read_table
 DEFAULT_AS_OF = dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc)
 
 
+DAY_FILES = 16  # a day's lines go to as many tasks
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, folder, "log_lines")
@@ -22,7 +25,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_log_store(entries: DataFrame, path: str) -> None:
     """Write parsed entries partitioned by the date of ``ts`` (one folder per day)."""
     (entries.withColumn("date", F.to_date("ts"))
-     .repartition("date")
+     .repartition("date", F.pmod(F.xxhash64("line"), F.lit(DAY_FILES)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
@@ -66,6 +69,6 @@ def log_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Log entries inside the 168-hour retention, after rewriting a date-partitioned copy of the log."""
     run = run_folder(spark, "log-retention")
     (_lines(spark, folder).dropDuplicates().withColumn("date", F.to_date("ts"))
-     .repartition("date").write.mode("overwrite").partitionBy("date").parquet(f"{run}/raw"))
+     .repartition("date", F.pmod(F.xxhash64("line"), F.lit(DAY_FILES))).write.mode("overwrite").partitionBy("date").parquet(f"{run}/raw"))
     kept = retain_log_store(spark, f"{run}/raw", f"{run}/live", DEFAULT_AS_OF)
     return kept.select("container", "service", "stream", "ts", "line")

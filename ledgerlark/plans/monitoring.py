@@ -227,8 +227,9 @@ def evaluate_rules(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
 def metric_rule_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate every alert rule and write the state history (partitioned by alert name)."""
     path = f"{run_folder(spark, 'alert-states')}/states"
-    evaluate_rules(spark, folder).write.mode("overwrite").partitionBy("alertname").parquet(path)
-    return spark.read.parquet(path).select(*alerting.STATE_COLUMNS)
+    states = evaluate_rules(spark, folder)
+    states.write.mode("overwrite").partitionBy("alertname").parquet(path)
+    return spark.read.schema(states.schema).parquet(path).select(*alerting.STATE_COLUMNS)
 
 
 def firing_alert_counts(spark: SparkSession, folder: str) -> DataFrame:

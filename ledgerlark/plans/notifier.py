@@ -18,6 +18,8 @@ from ledgerlark.sources.tables import ALERTS_DLQ, ALERTS_TOPIC, NOTIFICATIONS_TO
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_ts", "key", "value", "ok", "alert_id", "txn_id",
                    "account_id", "rule_name", "severity", "detected_at", "details", "error"]
 OUTCOME_COLUMNS = ["partition", "offset", "alert_id", "account_id", "outcome", "customer_id"]
+OUTCOME_SCHEMA = ("partition int, offset bigint, alert_id string, account_id string, outcome string, "
+                  "customer_id string, batch_id bigint")
 DEFAULT_CLOCK = dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc)
 
 
@@ -119,6 +121,9 @@ LEDGER_SCHEMA = ("consumer_group string, alert_id string, topic string, partitio
                  "channel string, status string, created_at timestamp, batch_id bigint")
 
 
+REJECT_SCHEMA = "alert_id string, account_id string, partition int, offset bigint, batch_id bigint"
+
+
 def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_dir: str, batch_id: int,
                  group: str = ingest.DEFAULT_GROUP, clock: dt.datetime | None = None) -> DataFrame:
     """One notifier batch: ingest alert deliveries once each, with all effects written per batch.
@@ -130,7 +135,7 @@ def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_
     - ``ledger``: one row per ingested alert holding its marker, stored alert
       and notification, written in one partition write (all or nothing);
     - ``events``: notification events keyed by customer id;
-    - ``rejects``: alerts of unknown accounts, without markers;
+    - ``rejects``: alerts of unknown accounts, without markers, one row for each alert id over all batches;
     - ``dead_letters``: undecodable records (null values are skipped);
     - ``outcomes``: the label of every delivery.
 
@@ -156,15 +161,18 @@ def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_
             "detected_at", "details", "notification_id", "customer_id", "channel", "status", "created_at")
         write_batch(ledger, ledger_path, batch_id)
         write_batch(ingest.notification_events(notes, NOTIFICATIONS_TOPIC), f"{out_dir}/events", batch_id)
-        write_batch(outcomes.filter(F.col("outcome") == F.lit(ingest.REJECTED))
-                    .select("alert_id", "account_id", "partition", "offset"), f"{out_dir}/rejects", batch_id)
+        first = F.min(F.struct("partition", "offset", "account_id")).alias("f")
+        known = (read_sink(spark, f"{out_dir}/rejects", REJECT_SCHEMA).filter(F.col("batch_id") != F.lit(batch_id)))
+        write_batch(outcomes.filter(F.col("outcome") == F.lit(ingest.REJECTED)).groupBy("alert_id").agg(first)
+                    .join(known.select("alert_id"), "alert_id", "left_anti")
+                    .select("alert_id", "f.account_id", "f.partition", "f.offset"), f"{out_dir}/rejects", batch_id)
         write_batch(dl.dead_letters(dl.undecodable(decoded), group, clock).withColumn("topic", F.lit(ALERTS_DLQ)),
                     f"{out_dir}/dead_letters", batch_id)
         write_batch(outcomes.select(*OUTCOME_COLUMNS), f"{out_dir}/outcomes", batch_id)
         outcomes.unpersist()
     finally:
         decoded.unpersist()
-    return spark.read.parquet(f"{out_dir}/outcomes").filter(F.col("batch_id") == F.lit(batch_id))
+    return read_sink(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))
 
 
 def markers_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -186,4 +194,4 @@ def notifier_batch(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = run_folder(spark, "notifier")
     ingest_batch(read_table(spark, folder, "alert_log"), read_table(spark, folder, "processed_events"),
                  read_table(spark, folder, "accounts"), out_dir, batch_id=0)
-    return spark.read.parquet(f"{out_dir}/outcomes").select(*OUTCOME_COLUMNS)
+    return read_sink(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA).select(*OUTCOME_COLUMNS)

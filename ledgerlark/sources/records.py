@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlark.functions.text import strict_json, valid_text
+
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -77,7 +79,7 @@ def _parse_payload(envelope: DataFrame, fields: list[str]) -> DataFrame:
     """
     text = F.col("value").cast("string")
     parsed = envelope.select("*", F.is_valid_utf8(text).alias("__utf8"),
-                             F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("__v"))
+                             F.when(F.is_valid_utf8(text), strict_json(text)).alias("__v"))
     v = F.col("__v")
     probes = [F.schema_of_variant(v).alias("__t")]
     probes += [F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"__t_{f}") for f in fields]
@@ -126,7 +128,7 @@ def _is_money(field: str) -> Column:
     exact = _get(f"{field}_exact")
     money = _get(field)
     return F.coalesce(_t(field).rlike(_NUMERIC_PATTERN) & money.isNotNull()
-                      & (exact == money.cast("decimal(38,10)")), F.lit(False))
+                      & (exact == money.cast("decimal(38,24)")), F.lit(False))
 
 
 def _first_failure(checks) -> Column:
@@ -168,7 +170,7 @@ ALERT_FIELDS = ["alert_id", "txn_id", "account_id", "rule_name", "severity", "de
 
 TRANSACTION_READS = {
     "txn_id": ("txn_id", "string"), "account_id": ("account_id", "string"), "amount": ("amount", "decimal(14,2)"),
-    "amount_exact": ("amount", "decimal(38,10)"), "currency": ("currency", "string"), "type": ("type", "string"),
+    "amount_exact": ("amount", "decimal(38,24)"), "currency": ("currency", "string"), "type": ("type", "string"),
     "channel": ("channel", "string"), "merchant_id": ("merchant_id", "string"),
     "event_time": ("event_time", "bigint"), "metadata": ("metadata", "map<string,string>"),
     "metadata_variants": ("metadata", "map<string,variant>"), "geo_region": ("geo_region", "string"),
@@ -204,7 +206,7 @@ def decode_transactions(envelope: DataFrame) -> DataFrame:
     return checked.select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("record_ts"),
-        F.col("key").cast("string").alias("key"),
+        valid_text(F.col("key")).alias("key"),
         F.col("key").alias("key_bytes"),
         "value", "ok",
         _typed(_get("txn_id"), "txn_id"),
@@ -238,7 +240,7 @@ def decode_alerts(envelope: DataFrame) -> DataFrame:
     return checked.select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("record_ts"),
-        F.col("key").cast("string").alias("key"),
+        valid_text(F.col("key")).alias("key"),
         F.col("key").alias("key_bytes"),
         "value", "ok",
         _typed(_get("alert_id"), "alert_id"),
@@ -279,6 +281,10 @@ def alert_json(alert: DataFrame) -> Column:
     ), {"ignoreNullFields": "false"})
 
 
+ALERT_RECORD_SCHEMA = ("partition int, offset bigint, rule_name string, topic string, key binary, value string, "
+                       "batch_id bigint")
+
+
 def encode_alert_records(alerts: DataFrame, topic: str) -> DataFrame:
     """Keyed sink records for alerts: JSON value keyed by the input record's key bytes."""
     return alerts.select(

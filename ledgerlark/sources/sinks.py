@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -28,15 +29,13 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All committed batches of a sink (empty, with ``schema``, if nothing was written yet)."""
+def read_sink(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All committed batches of a sink; empty if none was written yet or none had rows."""
     if not has_table(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_keyed(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, key: list[str], schema: str | StructType) -> DataFrame:
     """A sink as a table keyed by ``key``: a row written again in a later batch counts once."""
-    return read_sink(spark, path).drop("batch_id").dropDuplicates(key)
+    return read_sink(spark, path, schema).drop("batch_id").dropDuplicates(key)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark.operators import rules
 from ledgerlark.plans.detector import read_alert_sink
-from ledgerlark.plans.notifier import OUTCOME_COLUMNS
+from ledgerlark.plans.notifier import OUTCOME_COLUMNS, OUTCOME_SCHEMA
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources.sinks import read_keyed
 from ledgerlark.sources.tables import read_table
@@ -59,7 +59,7 @@ def notifier_stream(spark: SparkSession, folder: str) -> DataFrame:
     _in_two_releases(read_table(spark, folder, "alert_log"), f"{out}/source",
                      lambda: run_to_end(jobs.start_notifier(spark, f"{out}/source", markers, accounts, out,
                                                             f"{out}/_checkpoints/notifier")))
-    return read_keyed(spark, f"{out}/outcomes", ["partition", "offset"]).select(*OUTCOME_COLUMNS)
+    return read_keyed(spark, f"{out}/outcomes", ["partition", "offset"], OUTCOME_SCHEMA).select(*OUTCOME_COLUMNS)
 
 
 def account_cdc_stream(spark: SparkSession, folder: str) -> DataFrame:

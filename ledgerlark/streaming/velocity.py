@@ -1,8 +1,9 @@
 """The velocity rule as a stateful stream.
 
-State per key is the history of record times (times below ``t - window`` are
-pruned as records arrive) and the last (partition, offset) applied, so a
-record delivered again in a later micro-batch is not counted twice.  The
+State per key is the ``limit`` largest record times of the history (times below
+``t - window`` are pruned as records arrive; more than ``limit`` never change a
+decision) and the last offset applied of each partition, so a record delivered
+again in a later micro-batch is not counted twice.  The
 history never expires: a late record is judged against the newer history, as
 in the batch rule.
 """
@@ -20,8 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 STATE_SCHEMA = T.StructType([
     T.StructField("history", T.ArrayType(T.LongType())),
-    T.StructField("last_partition", T.IntegerType()),
-    T.StructField("last_offset", T.LongType()),
+    T.StructField("partitions", T.ArrayType(T.IntegerType())),
+    T.StructField("offsets", T.ArrayType(T.LongType())),
 ])
 
 
@@ -30,12 +31,11 @@ def _update(window_ms: int, limit: int):
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.drop_duplicates(["partition", "offset"]).sort_values(["partition", "offset"], kind="stable")
         if state.exists:
-            history, last_p, last_o = state.get
-            hist = sorted(int(x) for x in history)
-            seen = (rows["partition"] < last_p) | ((rows["partition"] == last_p) & (rows["offset"] <= last_o))
-            rows = rows[~seen]
+            history, partitions, offsets = state.get
+            hist, last = sorted(int(x) for x in history), dict(zip(partitions, offsets, strict=True))
+            rows = rows[rows["offset"] > rows["partition"].map(last).fillna(-1)]
         else:
-            hist, last_p, last_o = [], -1, -1
+            hist, last = [], {}
         if rows.empty:
             return
         sizes = np.empty(len(rows), dtype=np.int32)
@@ -46,8 +46,9 @@ def _update(window_ms: int, limit: int):
                 del hist[:cut]
             insort(hist, t)
             sizes[i] = len(hist)
-        tail = rows.iloc[-1]
-        state.update((hist, int(tail["partition"]), int(tail["offset"])))
+            del hist[:-limit]
+        last |= rows.groupby("partition")["offset"].max().to_dict()
+        state.update((hist, [int(p) for p in last], [int(o) for o in last.values()]))
         out = rows.assign(history_size=sizes, fires=sizes == limit)
         yield out[out["fires"]]
 

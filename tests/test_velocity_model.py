@@ -41,3 +41,28 @@ def test_matches_sequential_rule(spark, chunk_span):
         for (part, offset), res in zip(ordered, sequential_velocity([positions[p] for p in ordered])):
             expected[(key, offset)] = res
     assert got == expected
+
+
+@pytest.mark.parametrize("span", [1, 17, 1_000_000])
+def test_decisions_hold_over_many_join_partitions(spark, span):
+    """Rows keep their order when nothing is broadcast and no partitions are merged."""
+    rng = random.Random(span)
+    rows, clock = [], 1_772_400_000_000
+    for offset in range(600):
+        clock += rng.choice([0, 400, 9_000, 31_000])
+        rows.append((f"acct-{rng.randrange(3)}", 0, offset, clock - rng.choice([0, 0, 0, 45_000])))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        keyed = spark.createDataFrame(rows, "key string, partition int, offset long, t_ms long")
+        found = {(r["key"], r["offset"]): (r["history_size"], r["fires"])
+                 for r in velocity_flags(keyed, chunk_span=span).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for key in {row[0] for row in rows}:
+        own = [row for row in rows if row[0] == key]
+        expected = sequential_velocity([row[3] for row in own])
+        assert [found[key, row[2]] for row in own] == expected
