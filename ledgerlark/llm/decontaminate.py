@@ -59,13 +59,12 @@ def _share(own: Column, other: Column) -> Column:
     return F.size(F.array_intersect(own, other)) / F.size(F.array_distinct(own))
 
 
-def _slots(item: Column, doc: Column, item_windows: Column, doc_windows: Column, size: int) -> Column:
-    """Pairs of slot values (passage, document) in the windows that both have."""
-    pairs = F.transform(item_windows, lambda h, i: F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda k: F.struct(F.get(item, i + k).alias("item"),
-                           F.get(doc, (F.array_position(doc_windows, h) - 1 + k).cast("int")).alias("doc"))))
-    return F.array_distinct(F.filter(F.flatten(pairs), lambda p: p["doc"].isNotNull() & p["item"].rlike(r"^[~^\d]")))
+def _slots(item: Column, doc: Column, shift: Column) -> Column:
+    """Pairs of slot values (passage, document) where the document, read from the shift on, has the same slot."""
+    pairs = F.transform(item, lambda own, i: F.struct(own.alias("item"), F.get(doc, (i + shift).cast("int")).alias("doc")))
+    slot = r"^[~^\d]"
+    return F.array_distinct(F.filter(pairs, lambda p: p["item"].rlike(slot) & p["doc"].rlike(slot) & (
+        F.regexp_replace(F.substring(p["item"], 1, 1), r"\d", "0") == F.regexp_replace(F.substring(p["doc"], 1, 1), r"\d", "0"))))
 
 
 def find(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: float = LEAST) -> DataFrame:
@@ -95,7 +94,8 @@ def find(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: float
     pairs = pairs.select("*", computed_once(tokens(F.col("text"))).alias("doc"))
     pairs = pairs.select("*", computed_once(windows(template(F.col("doc")), size)).alias("doc_windows"))
     lower = lambda c: F.transform(c, F.lower)
-    slots = _slots(F.col("item"), F.col("doc"), F.col("item_windows"), F.col("doc_windows"), size)
+    shift = F.array_position("doc_windows", F.col("anchor")) - F.array_position("item_windows", F.col("anchor"))
+    slots = _slots(F.col("item"), F.col("doc"), shift)
     scored = pairs.select(
         "doc_id", "item_id", F.xxhash64("doc_id", "text").alias("key"),
         computed_once(_share(F.col("item_windows"), F.col("doc_windows"))).alias("coverage"),

@@ -33,8 +33,10 @@ def _centres(sample: np.ndarray, lists: int) -> np.ndarray:
     return centres
 
 
-def _turned(vectors: np.ndarray, longest: float, rotation: np.ndarray) -> np.ndarray:
-    rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
+def _turned(vectors: np.ndarray, longest: float | None, rotation: np.ndarray) -> np.ndarray:
+    """Rows made equally long and turned; queries (without a longest length) keep their own length."""
+    rest = np.zeros(len(vectors)) if longest is None else np.sqrt(
+        np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
     return np.column_stack([vectors, rest]) @ rotation
 
 
@@ -89,7 +91,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, lists: int = LISTS, probe
     rotation = np.linalg.qr(np.random.default_rng(5).normal(size=(dims + 1, dims + 1)))[0]
     centres = _centres(_turned(sample, longest, rotation), lists)
 
-    def file(column: str, n: int):
+    def file(column: str, n: int, longest: float | None):
         """Adds the n lists nearest to each vector."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -100,13 +102,13 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, lists: int = LISTS, probe
                                                  [*batch.schema.names, column])
         return run
 
-    filed = (rows.mapInArrow(file("list", 1), "vec_id long, v array<double>, list array<int>")
+    filed = (rows.mapInArrow(file("list", 1, longest), "vec_id long, v array<double>, list array<int>")
              .withColumn("list", F.col("list")[0]).checkpoint())
     parts = filed.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     counts = {row["list"]: row["parts"] for row in parts.collect()}  # one row for each list
     n_parts = F.get(F.array(*[F.lit(counts.get(i, 0)) for i in range(len(centres))]), F.col("list"))
     filed = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts).cast("int"))
-    asked = (rows.where(is_query).mapInArrow(file("lists", probed), "vec_id long, v array<double>, lists array<int>")
+    asked = (rows.where(is_query).mapInArrow(file("lists", probed, None), "vec_id long, v array<double>, lists array<int>")
              .select("vec_id", "v", F.explode("lists").alias("list")).where(n_parts > 0)
              .select("*", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")))
 
@@ -117,7 +119,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, lists: int = LISTS, probe
             ids, own = filed.column("vec_id").to_numpy(), read(filed)
             asking, queries = asked.column("vec_id").to_numpy(), read(asked)
             turned = _turned(own, longest, rotation)
-            for i, near in scan(_turned(queries, longest, rotation), turned, k + 1):
+            for i, near in scan(_turned(queries, None, rotation), turned, k + 1):
                 near = near[ids[near] != asking[i]]
                 scores = (own[near] * queries[i]).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]

@@ -166,7 +166,7 @@ def replace(docs: DataFrame, key: str) -> DataFrame:
     key = free_key(own, key)
     split = own.select("doc_id", "text", computed_once(_marked(own)).alias("entities"))
     # Every stretch between entities is followed by the surrogate of the next one.
-    joined = F.array_join(F.transform(F.split("text", ENTITY, -1), lambda part, i: F.concat(part, F.coalesce(
-        surrogate(F.get("entities", i), part, key), F.lit("")))), "")
+    joined = F.array_join(F.transform(F.split("text", ENTITY, -1), lambda part, i: F.when(
+        i < F.size("entities"), F.concat(part, surrogate(F.get("entities", i), part, key))).otherwise(part)), "")
     return split.select("doc_id", F.when(F.size("entities") > 0, joined).otherwise(F.col("text")).alias("text"),
                         F.greatest(F.size("entities"), F.lit(0)).alias("n_entities"))
