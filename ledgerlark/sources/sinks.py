@@ -31,9 +31,10 @@ def has_table(spark: SparkSession, path: str) -> bool:
 
 def read_sink(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """All committed batches of a sink; empty if none was written yet or none had rows."""
-    if not has_table(spark, path):
+    found = spark.read.schema(schema).parquet(path) if has_table(spark, path) else None
+    if found is None or not found.inputFiles():
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return found
 
 
 def read_keyed(spark: SparkSession, path: str, key: list[str], schema: str | StructType) -> DataFrame:

@@ -1,13 +1,15 @@
 import json
 import os
 import tempfile
+import uuid
 
 import pytest
 
 from ledgerlark.session import build_session
 
-BASE_MS = 1_700_000_000_000
-ACCOUNTS = [f"00000000-0000-0000-0000-00000000000{i}" for i in range(1, 5)]
+# A quiet Tuesday morning, and accounts of this test suite's own.
+BASE_MS = 1_772_526_645_120
+ACCOUNTS = [str(uuid.uuid5(uuid.NAMESPACE_URL, f"https://accounts.example/{name}")) for name in "plum fig pear kiwi".split()]
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +34,7 @@ def sf001(data_dir):
 def txn_value(txn_id, account, amount="100.00", type_="DEBIT", channel="ONLINE", event_ms=BASE_MS, **extra):
     """A Transaction payload as JSON bytes (amount written as a JSON number)."""
     body = {"txn_id": txn_id, "account_id": account, "amount": "__AMOUNT__", "currency": "USD", "type": type_,
-            "channel": channel, "merchant_id": None, "event_time": event_ms, "metadata": {"source": "test"}}
+            "channel": channel, "merchant_id": None, "event_time": event_ms, "metadata": {"till": "7b"}}
     body.update(extra)
     return json.dumps(body).replace('"__AMOUNT__"', str(amount)).encode()
 
@@ -50,9 +52,3 @@ def envelope_rows(records, topic="bank.transactions.v1"):
 def envelope_df(spark, records, topic="bank.transactions.v1"):
     from ledgerlark.sources.records import ENVELOPE_SCHEMA
     return spark.createDataFrame(envelope_rows(records, topic), ENVELOPE_SCHEMA)
-
-
-def burst(account, times_ms, start_offset=0, partition=0, amount="100.00", prefix="t"):
-    """Records of one account at the given record times, in arrival order."""
-    return [(partition, start_offset + i, account, txn_value(f"{prefix}-{account}-{i}", account, amount, event_ms=t), t)
-            for i, t in enumerate(times_ms)]

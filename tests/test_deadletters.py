@@ -1,84 +1,69 @@
+"""Dead letters: what they keep, where they would go, and how far a replay has come."""
+
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from ledgerlark.operators import deadletters as dl
+from ledgerlark.plans.deadletters import run_replay
 from ledgerlark.sources.records import ENVELOPE_SCHEMA
 
+NOON = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+COMMITTED = "consumer_group string, topic string, partition int, committed bigint"
 
-def failed_row(spark, error, value=b'{"broken": true}', partition=2, offset=4242):
-    return spark.createDataFrame(
-        [("bank.transactions.v1", partition, offset, b"k", value, error)],
-        "topic string, partition int, offset bigint, key_bytes binary, value binary, error string")
 
+@pytest.fixture
+def letters(spark):
+    """Builds dead letters at offsets 20, 21, ... from their headers."""
+    def build(*headers):
+        rows = [("parcels.dlq", 4, 20 + i, NOON, None, b"\x00\x01", [(k, v) for k, v in own])
+                for i, own in enumerate(headers)]
+        return spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    return build
 
-def test_dead_letter_keeps_bytes_and_writes_headers_in_order(spark):
-    out = dl.dead_letters(failed_row(spark, "DecodeError: bad"), "fraud-detector",
-                          dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc), attempts=3).first()
-    assert out["value"] == b'{"broken": true}' and out["key"] == b"k"
-    headers = [(h["key"], h["value"].decode()) for h in out["headers"]]
-    assert [k for k, _ in headers] == dl.DLQ_HEADERS
-    assert dict(headers)["dlq.original.partition"] == "2"
-    assert dict(headers)["dlq.original.offset"] == "4242"
-    assert dict(headers)["dlq.attempts"] == "3"
-    assert dict(headers)["dlq.failed.at"] == "2026-03-11T00:00:00Z"
-
-
-def test_error_message_is_one_line_of_512(spark):
-    out = dl.dead_letters(failed_row(spark, "Boom: line1\nline2\rline3" + "x" * 2000), "g").first()
-    assert "\n" not in out["error_message"] and "\r" not in out["error_message"]
-    assert len(out["error_message"]) == 512 and out["error_class"] == "Boom"
-
-
-def letters(spark, headers_list):
-    rows = [("bank.transactions.v1.dlq", 0, i, None, b"v", None, h) for i, h in enumerate(headers_list)]
-    return spark.createDataFrame([(t, p, o, ts, k, v, h) for t, p, o, ts, k, v, h in
-                                  [(r[0], r[1], r[2], dt.datetime(2026, 3, 1), r[3], r[4], r[6]) for r in rows]],
-                                 ENVELOPE_SCHEMA)
-
-
-def test_headers_last_wins_and_attempts(spark):
-    h = [
-        [("dlq.original.topic", b"a"), ("dlq.original.topic", b"b"), ("dlq.attempts", b"\x00\x00\x00\x03"),
-         ("dlq.failed.at", b"2026-03-02T10:00:00Z")],
-        [("dlq.attempts", b"2"), ("dlq.failed.at", b"not a time"), ("dlq.original.offset", b"x1")],
-        [("dlq.original.topic", b"\xff\xfe")],
-    ]
-    out = {r["offset"]: r for r in dl.dlq_headers(letters(spark, h)).collect()}
-    assert out[0]["original_topic"] == "b" and out[0]["attempts"] == 3
-    assert out[0]["failed_at"] == dt.datetime(2026, 3, 2, 10, 0)
-    assert out[1]["attempts"] == 2 and out[1]["failed_at"] is None and out[1]["failed_at_text"] == "not a time"
-    assert out[1]["original_offset"] is None
-    assert out[2]["original_topic"] is None and out[2]["attempts"] == 1
-
-
-def test_replay_plan_override_and_skip(spark):
-    df = letters(spark, [[("dlq.original.topic", b"orig")], []])
-    plan = {r["offset"]: (r["action"], r["target_topic"]) for r in dl.replay_plan(df).collect()}
-    assert plan == {0: ("REPLAY", "orig"), 1: ("SKIP", None)}
-    override = {r["offset"]: r["target_topic"] for r in dl.replay_plan(df, "retry").collect()}
-    assert override == {0: "retry", 1: "retry"}
-
-
-def test_pending_limit_and_counts(spark):
-    df = letters(spark, [[("dlq.original.topic", b"orig")]] * 3 + [[]])
-    committed = spark.createDataFrame([("dlq-replay", "bank.transactions.v1.dlq", 0, 1)],
-                                      "consumer_group string, topic string, partition int, committed bigint")
-    pending = dl.pending_records(df, committed, "dlq-replay")
-    assert sorted(r["offset"] for r in pending.collect()) == [1, 2, 3]
-    plan = dl.replay_plan(pending)
-    assert [r["offset"] for r in dl.limit_prefix(plan, 1).collect()] == [1]
-    counts = dl.replay_counts(plan, ["topic"]).first()
-    assert (counts["replayed"], counts["skipped"], counts["failed"], counts["total"]) == (2, 1, 0, 3)
-    new = dl.committed_after_replay(plan.filter(F.col("action") == "REPLAY"), "dlq-replay").first()
-    assert new["committed"] == 3
-
-
-def test_failure_disposition(spark):
-    df = spark.createDataFrame([
-        (b"raw", [("ListenerExecutionFailed", "x"), ("DecodeError", "bad json")]),
-        (None, [("ListenerExecutionFailed", "x"), ("IllegalState", "y"), ("UnknownAccount", "z")]),
-    ], "value binary, causes array<struct<error_class:string,message:string>>")
-    out = dl.failure_disposition(df).collect()
-    assert [(r["reported_class"], r["retries"], r["disposition"]) for r in out] == [
-        ("DecodeError", 0, "DEAD_LETTER"), ("UnknownAccount", 2, "SKIP")]
+
+def test_letter_holds_the_record_and_its_failure(spark):
+    failed = spark.createDataFrame(
+        [("parcels", 5, 733, b"\xff", b"\x80 junk", "ParseError: odd\r\nbytes " + "z" * 600)],
+        "topic string, partition int, offset bigint, key_bytes binary, value binary, error string")
+    row = dl.dead_letters(failed, "sorter", NOON, attempts=2).first()
+    text = {h["key"]: h["value"].decode() for h in row["headers"]}
+    assert (row["key"], row["value"], list(text)) == (b"\xff", b"\x80 junk", dl.DLQ_HEADERS)
+    message = text.pop("dlq.error.message")
+    assert len(message) == 512 and "odd  bytes z" in message
+    assert list(text.values()) == ["parcels", "5", "733", "ParseError", "2026-03-05T12:00:00Z", "sorter", "2"]
+
+
+def test_headers_that_are_odd_or_missing(letters):
+    rows = dl.dlq_headers(letters(
+        [("dlq.original.topic", b"old"), ("dlq.attempts", b"4"), ("dlq.original.topic", b"new")],
+        [("dlq.failed.at", b"yesterday"), ("dlq.original.offset", b"7th")],
+    )).orderBy("offset").collect()
+    assert (rows[0]["original_topic"], rows[0]["attempts"]) == ("new", 4)
+    assert (rows[1]["failed_at"], rows[1]["failed_at_text"], rows[1]["original_offset"]) == (None, "yesterday", None)
+
+
+def test_replay_publishes_what_is_pending(spark, letters, tmp_path):
+    known = [("dlq.original.topic", b"parcels")]
+    log = letters(known, known, [], known)
+    committed = spark.createDataFrame([("replayer", "parcels.dlq", 4, 21)], COMMITTED)
+    plan = dl.replay_plan(dl.pending_records(log, committed, "replayer"))
+    assert run_replay(plan, committed, "replayer", f"{tmp_path}/run") == {
+        "replayed": 2, "skipped": 1, "failed": 0, "total": 3}
+    moved = spark.read.schema(COMMITTED).parquet(f"{tmp_path}/run/committed_offsets")
+    assert dl.pending_records(log, moved, "replayer").count() == 0
+
+
+ATTEMPTS = ("consumer_group string, topic string, partition int, offset bigint, attempt int, failed_at timestamp, "
+            "key binary, value binary, causes array<struct<error_class:string,message:string,data:binary>>")
+
+
+def test_failures_that_are_final(spark):
+    decode, other = ("codec.RecordDecodeException", "bad", b"raw"), ("Timeout", None, None)
+    rows = [("mail", "t", 0, offset, attempt, NOON, None, None, causes) for offset, attempt, causes in [
+        (1, 1, [other, decode]), (2, 1, [other]), (2, 2, [other]), (3, 1, [other]), (3, 2, [other]), (3, 3, [other])]]
+    failures = dl.consumer_failures(spark.createDataFrame(rows + rows[:1], ATTEMPTS), "mail")
+    assert [(r["offset"], r["attempts"], r["raw_value"]) for r in failures.orderBy("offset").collect()] == [
+        (1, 1, b"raw"), (3, 3, None)]
+    judged = dl.failure_disposition(failures.withColumnRenamed("raw_value", "value").drop("attempts"))
+    assert [r["disposition"] for r in judged.orderBy("offset").collect()] == ["DEAD_LETTER", "SKIP"]

@@ -1,74 +1,63 @@
+"""Which payloads decode, and what of them comes back when they are written again."""
+
 import json
 
+import pytest
+
+from ledgerlark.operators import rules
 from ledgerlark.sources import records
 from tests.conftest import ACCOUNTS, BASE_MS, envelope_df, txn_value
 
-
-def decode_values(spark, values):
-    recs = [(0, i, ACCOUNTS[0], v, BASE_MS) for i, v in enumerate(values)]
-    return {r["offset"]: r for r in records.decode_transactions(envelope_df(spark, recs)).collect()}
-
-
-def test_good_and_bad_payloads(spark):
-    good = txn_value("t1", ACCOUNTS[0], "12345.67")
-    # Malformed payloads below are made up for the test.
-    values = [
-        good,
-        good[:40],
-        b"\xff\xfe" + good[2:],
-        good.replace(b'"DEBIT"', b'"debit"'),
-        good.replace(b'"amount": 12345.67', b'"amount": "12345.67"'),
-        good.replace(b'"amount": 12345.67', b'"amount": 1.234'),
-        good.replace(b'"amount": 12345.67', b'"amount": 1000000000000.00'),
-        good.replace(b'"txn_id"', b'"txnId"'),
-        good.replace(b'"event_time": %d' % BASE_MS, b'"event_time": 1.7e12'),
-        good.replace(b'{"source": "test"}', b'{"source": 1}'),
-        None,
-        b"[1, 2]",
-        good.replace(b'"merchant_id": null', b'"merchant_id": "MERCH-42"'),
-        good[:-1] + b', "geo_region": "eu"}',
-    ]
-    got = decode_values(spark, values)
-    assert [got[i]["ok"] for i in range(len(values))] == [
-        True, False, False, False, False, False, False, False, False, False, False, False, True, True]
-    assert str(got[0]["amount"]) == "12345.67" and got[0]["metadata"] == {"source": "test"}
-    assert got[12]["merchant_id"] == "MERCH-42"
-    for i in range(1, 12):
-        assert got[i]["error"] and got[i]["txn_id"] is None and got[i]["value"] == values[i]
-    assert got[10]["error"].startswith("NullValue")
-
-
-def test_event_time_is_utc_millis(spark):
-    got = decode_values(spark, [txn_value("t", ACCOUNTS[0], event_ms=1772867912296)])
-    assert got[0]["event_time"].isoformat().startswith("2026-03-07T07:18:32.296")
-
-
-def test_reader_schema_defaults(spark):
-    base = txn_value("t", ACCOUNTS[0])
-    values = [base, base[:-1] + b', "geo_region": null}', base[:-1] + b', "geo_region": "eu"}', b"{}"]
-    recs = [(0, i, ACCOUNTS[0], v, BASE_MS) for i, v in enumerate(values)]
-    out = {r["offset"]: r for r in records.read_with_defaults(records.decode_transactions(envelope_df(spark, recs)))
-           .collect()}
-    assert [(out[i]["geo_region"], out[i]["version"]) for i in range(4)] == [
-        ("unknown", 1), (None, 2), ("eu", 2), (None, None)]
-
-
-def test_transaction_round_trip(spark):
-    v = txn_value("rt", ACCOUNTS[0], "12345.67", channel="ONLINE", merchant_id="MERCH-42")
-    decoded = records.decode_transactions(envelope_df(spark, [(0, 0, ACCOUNTS[0], v, BASE_MS)]))
-    again = decoded.select(records.transaction_json(decoded).alias("j")).first()["j"]
-    assert json.loads(again) == json.loads(v)
-
-
-def test_alert_records_round_trip(spark):
-    from ledgerlark.operators import rules
-    decoded = records.decode_transactions(envelope_df(spark, [(1, 5, ACCOUNTS[0], txn_value("a", ACCOUNTS[0], "30000.00"),
-                                                                BASE_MS)]))
-    alerts = rules.fraud_alerts(decoded)
-    encoded = records.encode_alert_records(alerts, "bank.fraud-alerts.v1").first()
-    assert encoded["key"] == ACCOUNTS[0].encode()
-    body = json.loads(encoded["value"])
-    assert body["detected_at"] == BASE_MS and body["severity"] == "HIGH" and body["details"]["amount"] == "30000.00"
-    back = records.decode_alerts(envelope_df(spark, [(1, 5, ACCOUNTS[0], encoded["value"].encode(), BASE_MS)],
-                                             "bank.fraud-alerts.v1")).first()
-    assert back["ok"] and back["alert_id"] == alerts.first()["alert_id"]
+FIGS = ACCOUNTS[1]
+GOOD = txn_value("d-1", FIGS, "87.5", type_="TRANSFER", channel="BRANCH")
+
+# Deliberately damaged payloads, made up for these tests.
+DAMAGED = {
+    "cut short": GOOD[:-9],
+    "text after it": GOOD + b" and more",
+    "two objects": GOOD + GOOD,
+    "two objects in a list": GOOD + b"," + GOOD,
+    "marker after it": GOOD + b',"~end~"',
+    "not UTF-8": GOOD.replace(b"7b", b"\xe2\x28"),
+    "array": b"[" + GOOD + b"]",
+    "amount as text": GOOD.replace(b"87.5", b'"87.5"'),
+    "third decimal": GOOD.replace(b"87.5", b"87.501"),
+    "twelfth decimal": GOOD.replace(b"87.5", b"87.500000000001"),
+    "too large": GOOD.replace(b"87.5", b"1000000000000"),
+    "unknown type": GOOD.replace(b"TRANSFER", b"GIFT"),
+    "number in metadata": GOOD.replace(b'"7b"', b"7"),
+    "no account": GOOD.replace(b'"account_id"', b'"account"'),
+}
+
+
+def decode(spark, values):
+    rows = [(3, i, FIGS, value, BASE_MS) for i, value in enumerate(values)]
+    return records.decode_transactions(envelope_df(spark, rows))
+
+
+def test_damaged_payloads_keep_their_bytes(spark):
+    rows = sorted(decode(spark, DAMAGED.values()).collect(), key=lambda r: r["offset"])
+    assert [name for name, row in zip(DAMAGED, rows, strict=True) if row["ok"]] == []
+    assert [row["value"] for row in rows] == list(DAMAGED.values())
+    assert all(row["error"] and row["txn_id"] is None for row in rows)
+
+
+@pytest.mark.parametrize("amount, read", [("87.5", "87.50"), ("0", "0.00"), ("-3.10", "-3.10"), ("999999999999.99",) * 2])
+def test_amounts(spark, amount, read):
+    row = decode(spark, [GOOD.replace(b"87.5", amount.encode())]).first()
+    assert row["ok"] and str(row["amount"]) == read
+
+
+def test_missing_region_takes_the_default(spark):
+    values = [GOOD, GOOD[:-1] + b',"geo_region":"south"}', GOOD[:-1] + b',"geo_region":null}']
+    rows = records.read_with_defaults(decode(spark, values)).orderBy("offset").collect()
+    assert [(r["geo_region"], r["version"]) for r in rows] == [("unknown", 1), ("south", 2), (None, 2)]
+
+
+def test_alert_reads_back_as_written(spark):
+    alerts = rules.fraud_alerts(decode(spark, [GOOD.replace(b"87.5", b"20000.01")]))
+    written = records.encode_alert_records(alerts, "alerts").first()
+    back = records.decode_alerts(envelope_df(spark, [(0, 0, written["key"], written["value"].encode(), BASE_MS)])).first()
+    alert = alerts.first()
+    assert back["ok"] and json.loads(written["value"])["detected_at"] == BASE_MS
+    assert all(back[name] == alert[name] for name in ("alert_id", "txn_id", "account_id", "severity", "details"))

@@ -1,7 +1,9 @@
 import json
 
 from ledgerlark.operators import ingest
+from ledgerlark.plans.notifier import REJECT_SCHEMA, ingest_batch
 from ledgerlark.sources import records
+from ledgerlark.sources.sinks import read_sink
 from tests.conftest import ACCOUNTS, BASE_MS, envelope_df
 
 
@@ -56,3 +58,21 @@ def test_notification_id_depends_on_alert_only(spark):
     a = ingest.notification_rows(outcomes(spark, [(0, 0, alert_value("a1", ACCOUNTS[0]))])).first()
     b = ingest.notification_rows(outcomes(spark, [(2, 7, alert_value("a1", ACCOUNTS[0]))])).first()
     assert a["notification_id"] == b["notification_id"]
+
+
+def test_known_account_then_unknown_one_is_a_duplicate(spark):
+    out = outcomes(spark, [(0, 0, alert_value("a1", ACCOUNTS[0])), (0, 1, alert_value("a1", ACCOUNTS[3]))])
+    assert [r["outcome"] for r in out.orderBy("offset").collect()] == ["INGESTED", "DUPLICATE"]
+
+
+def test_batches_without_ingested_alerts_do_not_stop_later_ones(spark, tmp_path):
+    markers = spark.createDataFrame([], "consumer_group string, event_id string")
+    owners = spark.createDataFrame([(ACCOUNTS[0], "cust-1")], "account_id string, customer_id string")
+    unknown, good = alert_value("u", ACCOUNTS[3]), alert_value("g", ACCOUNTS[0])
+    found = []
+    for number, values in enumerate([[b"not json"], [unknown, unknown], [unknown, good]]):
+        batch = envelope_df(spark, [(0, 10 * number + i, ACCOUNTS[0], v, BASE_MS) for i, v in enumerate(values)])
+        rows = ingest_batch(batch, markers, owners, str(tmp_path), number).orderBy("offset").collect()
+        found.append([r["outcome"] for r in rows])
+    assert found == [[], ["REJECTED", "REJECTED"], ["REJECTED", "INGESTED"]]
+    assert read_sink(spark, f"{tmp_path}/rejects", REJECT_SCHEMA).count() == 1

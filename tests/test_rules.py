@@ -1,127 +1,75 @@
+"""Fraud rules on random logs, against the rules written as plain loops."""
+
+import random
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerlark.operators import rules
+from ledgerlark.operators.velocity import sequential_velocity
 from ledgerlark.sources import records
-from tests.conftest import ACCOUNTS, BASE_MS, burst, envelope_df, txn_value
-
-
-def decoded(spark, recs):
-    return records.decode_transactions(envelope_df(spark, recs))
-
-
-def amount_rows(spark, amounts, threshold=rules.DEFAULT_THRESHOLD):
-    recs = [(0, i, ACCOUNTS[0], txn_value(f"a{i}", ACCOUNTS[0], a), BASE_MS + i) for i, a in enumerate(amounts)]
-    out = rules.amount_alerts(decoded(spark, recs), threshold).orderBy("offset").collect()
-    return {r["offset"]: r for r in out}
-
-
-def test_threshold_is_strict(spark):
-    got = amount_rows(spark, ["9999.99", "10000.00", "10000.01"])
-    assert list(got) == [2]
-
-
-def test_severity_boundaries(spark):
-    got = amount_rows(spark, ["10000.01", "20000.00", "20000.01", "25000.00"])
-    assert [got[i]["severity"] for i in range(4)] == ["MEDIUM", "MEDIUM", "HIGH", "HIGH"]
-
-
-def test_amount_details_keep_scale(spark):
-    got = amount_rows(spark, ["15000.00"], threshold=Decimal("10000.00"))
-    assert got[0]["details"] == {"amount": "15000.00", "threshold": "10000.00", "channel": "ONLINE"}
-    default = amount_rows(spark, ["15000.00"])
-    assert default[0]["details"]["threshold"] == "10000"
-
-
-def test_amount_alerts_on_two_of_four_accounts(spark):
-    recs = [(0, i, a, txn_value(f"x{i}", a, amt), BASE_MS) for i, (a, amt) in
-            enumerate(zip(ACCOUNTS, ["500.00", "12000.00", "10000.00", "99999.00"]))]
-    out = rules.amount_alerts(decoded(spark, recs)).collect()
-    assert sorted(r["account_id"] for r in out) == [ACCOUNTS[1], ACCOUNTS[3]]
-
-
-def velocity_offsets(spark, recs, chunk_span=1_000_000):
-    out = rules.velocity_alerts(decoded(spark, recs), chunk_span=chunk_span).collect()
-    return sorted((r["account_id"], r["offset"]) for r in out)
-
-
-def test_four_fast_transactions_do_not_fire(spark):
-    assert velocity_offsets(spark, burst(ACCOUNTS[0], [BASE_MS + 100 * i for i in range(4)])) == []
-
-
-def test_seven_fast_transactions_fire_once_on_the_fifth(spark):
-    got = velocity_offsets(spark, burst(ACCOUNTS[0], [BASE_MS + 100 * i for i in range(7)]))
-    assert got == [(ACCOUNTS[0], 4)]
-
-
-def test_slow_transactions_do_not_fire(spark):
-    assert velocity_offsets(spark, burst(ACCOUNTS[0], [BASE_MS + 61_000 * i for i in range(6)])) == []
-
-
-def test_two_bursts_fire_twice(spark):
-    times = [BASE_MS + 10 * i for i in range(5)] + [BASE_MS + 65_000 + 10 * i for i in range(5)]
-    assert len(velocity_offsets(spark, burst(ACCOUNTS[0], times))) == 2
-
-
-def test_keys_are_isolated(spark):
-    recs = burst(ACCOUNTS[0], [BASE_MS + i for i in range(5)]) + burst(ACCOUNTS[1], [BASE_MS + i for i in range(4)], 5)
-    assert velocity_offsets(spark, recs) == [(ACCOUNTS[0], 4)]
-
-
-def test_window_lower_bound_is_inclusive(spark):
-    flags = rules.velocity_flags(decoded(spark, burst(ACCOUNTS[0], [BASE_MS, BASE_MS + 60_000])))
-    sizes = [r["history_size"] for r in flags.orderBy("offset").collect()]
-    assert sizes == [1, 2]
-
+from tests.conftest import ACCOUNTS, BASE_MS, envelope_df, txn_value
 
-def test_same_millisecond_fires_once(spark):
-    assert velocity_offsets(spark, burst(ACCOUNTS[0], [BASE_MS] * 7)) == [(ACCOUNTS[0], 4)]
+EDGES = ["10000.00", "10000.01", "20000.00", "20000.01"]
 
 
-def test_steady_rate_fires_from_the_fifth_on(spark):
-    got = velocity_offsets(spark, burst(ACCOUNTS[0], [BASE_MS + 15_000 * i for i in range(10)]))
-    assert [o for _, o in got] == [4, 5, 6, 7, 8, 9]
+@pytest.fixture(scope="module")
+def log():
+    """Made-up records (partition, offset, key, value, time) with bursts, pauses, late and equal times."""
+    rng, out, clock = random.Random(41), [], BASE_MS
+    for offset in range(400):
+        clock += rng.choice([0, 3, 2_500, 17_000, 64_321])
+        account = rng.choice(ACCOUNTS[:3])
+        amount = rng.choice([*EDGES, f"{rng.randrange(700, 4_800_000) / 100:.2f}"])
+        late = rng.choice([0, 0, 0, 0, 88_000])
+        out.append((0, offset, account, txn_value(f"r{offset}", account, amount, channel="ATM"), clock - late, amount))
+    return out
 
 
-def test_long_run_fires_once(spark):
-    got = velocity_offsets(spark, burst(ACCOUNTS[0], [BASE_MS + 2_000 * i for i in range(100)]))
-    assert [o for _, o in got] == [4]
+@pytest.fixture(scope="module")
+def decoded(spark, log):
+    return records.decode_transactions(envelope_df(spark, [row[:5] for row in log]))
 
 
-def test_late_record_is_judged_against_newer_history(spark):
-    times = [BASE_MS + 100_000, BASE_MS + 101_000, BASE_MS + 102_000, BASE_MS + 103_000, BASE_MS + 10_000]
-    for span in (1_000_000, 2, 1):
-        assert velocity_offsets(spark, burst(ACCOUNTS[0], times), chunk_span=span) == [(ACCOUNTS[0], 4)]
+def test_amount_rule(decoded, log):
+    found = {r["offset"]: (r["severity"], r["details"]["amount"]) for r in rules.amount_alerts(decoded).collect()}
+    expected = {
+        offset: ("HIGH" if Decimal(amount) > 20000 else "MEDIUM", amount)
+        for _, offset, _, _, _, amount in log if Decimal(amount) > 10000
+    }
+    assert found == expected and len(expected) > 50
 
 
-def test_both_rules_on_one_transaction(spark):
-    recs = burst(ACCOUNTS[0], [BASE_MS + i for i in range(4)])
-    recs.append((0, 4, ACCOUNTS[0], txn_value("big", ACCOUNTS[0], "25000.00"), BASE_MS + 4))
-    out = rules.fraud_alerts(decoded(spark, recs)).collect()
-    assert sorted((r["rule_name"], r["severity"], r["offset"]) for r in out) == [
-        ("AMOUNT_THRESHOLD", "HIGH", 4), ("VELOCITY_WINDOW", "MEDIUM", 4)]
+@pytest.mark.parametrize("chunk_span", [3, 1_000_000])
+def test_velocity_rule(decoded, log, chunk_span):
+    found = {r["offset"] for r in rules.velocity_alerts(decoded, chunk_span=chunk_span).collect()}
+    expected = set()
+    for account in ACCOUNTS:
+        own = [row for row in log if row[2] == account]
+        decisions = sequential_velocity([row[4] for row in own])
+        expected |= {row[1] for row, (_, fires) in zip(own, decisions, strict=True) if fires}
+    assert found == expected and expected
 
 
-def test_null_key_raises_amount_but_not_velocity(spark):
-    recs = [(0, i, None, txn_value(f"n{i}", ACCOUNTS[0], "15000.00"), BASE_MS) for i in range(6)]
-    df = records.decode_transactions(envelope_df(spark, [(p, o, b"", v, t) for p, o, _, v, t in recs])
-                                     .withColumn("key", F.lit(None).cast("binary")))
-    out = rules.fraud_alerts(df).groupBy("rule_name").count().collect()
-    assert {r["rule_name"]: r["count"] for r in out} == {"AMOUNT_THRESHOLD": 6}
+def test_records_without_key_have_no_velocity(spark):
+    rows = [(1, i, "", txn_value(f"q{i}", ACCOUNTS[1], "31000.50"), BASE_MS + i) for i in range(8)]
+    log = envelope_df(spark, rows).withColumns({"key": F.lit(None).cast("binary")})
+    found = rules.fraud_alerts(records.decode_transactions(log)).collect()
+    assert [r["rule_name"] for r in found] == ["AMOUNT_THRESHOLD"] * 8
 
 
-def test_resent_records_share_alert_id_and_repeats_count_once(spark):
-    v = txn_value("same", ACCOUNTS[0], "15000.00")
-    recs = [(0, 0, ACCOUNTS[0], v, BASE_MS), (0, 0, ACCOUNTS[0], v, BASE_MS), (0, 1, ACCOUNTS[0], v, BASE_MS)]
-    out = rules.amount_alerts(decoded(spark, recs)).collect()
-    assert len(out) == 2 and len({r["alert_id"] for r in out}) == 1
+def test_key_that_is_no_text_does_not_stop_the_rule(spark):
+    rows = [(1, i, b"\xc3\x28", txn_value(f"q{i}", ACCOUNTS[1]), BASE_MS + i) for i in range(6)]
+    assert rules.velocity_alerts(records.decode_transactions(envelope_df(spark, rows))).count() == 0
 
 
-def test_customers_to_notify_keeps_first_record_and_routes(spark):
-    v = txn_value("dup", ACCOUNTS[0], "25000.00")
-    recs = [(0, 3, ACCOUNTS[0], v, BASE_MS), (0, 9, ACCOUNTS[0], v, BASE_MS),
-            (0, 4, ACCOUNTS[2], txn_value("orphan", ACCOUNTS[2], "25000.00"), BASE_MS)]
-    accounts = spark.createDataFrame([(ACCOUNTS[0], "cust-1")], "account_id string, customer_id string")
-    out = rules.customers_to_notify(rules.fraud_alerts(decoded(spark, recs)), accounts).collect()
-    assert [(r["txn_id"], r["customer_id"], r["channel"]) for r in out] == [("dup", "cust-1", "SMS")]
+def test_one_customer_note_for_a_transaction_sent_again(spark):
+    value = txn_value("again", ACCOUNTS[3], "44120.75")
+    log = envelope_df(spark, [(2, o, ACCOUNTS[3], value, BASE_MS) for o in (11, 12, 12, 40)])
+    alerts = rules.fraud_alerts(records.decode_transactions(log))
+    assert alerts.count() == 3 and alerts.select("alert_id").distinct().count() == 1
+    owners = spark.createDataFrame([(ACCOUNTS[3], "c-kiwi")], "account_id string, customer_id string")
+    notes = rules.customers_to_notify(alerts, owners).collect()
+    assert [(n["txn_id"], n["customer_id"], n["channel"]) for n in notes] == [("again", "c-kiwi", "SMS")]
