@@ -12,13 +12,12 @@ Package layout:
 
 - ``functions``: column expressions (name-based UUIDs, header access, text
   clean-up, series naming).
-- ``sources``: table loading, envelope scans, decoding and encoding, synthetic
-  data.
+- ``sources``: table loading, envelope scans, decoding and encoding, batch
+  sinks.
 - ``operators``: the relational work (rules, ingestion, dead letters, change
   capture, quality checks, metrics, alerting, logs, reports).
 - ``plans``: batch jobs that chain operators and write their outputs.
 - ``streaming``: Structured Streaming forms of the jobs.
-- ``queries``: named queries over a folder of tables, one function per query.
 """
 
 __version__ = "0.1.0"

@@ -150,18 +150,3 @@ def velocity_flags(keyed: DataFrame, window_ms: int = DEFAULT_WINDOW_MS, limit:
         T.StructField("fires", T.BooleanType()),
     ])
     return with_entry.mapInPandas(_scan_partitions(window_ms, limit), out_schema)
-
-
-def sequential_velocity(times, window_ms: int = DEFAULT_WINDOW_MS, limit: int = DEFAULT_LIMIT):
-    """The rule as a plain loop over one key's times in arrival order.
-
-    Returns ``(history_size, fires)`` per time.  Used as the model the
-    distributed form is checked against.
-    """
-    hist: list[int] = []
-    out = []
-    for t in times:
-        hist = [h for h in hist if h >= t - window_ms]
-        hist.append(t)
-        out.append((len(hist), len(hist) == limit))
-    return out

@@ -293,11 +293,3 @@ def encode_alert_records(alerts: DataFrame, topic: str) -> DataFrame:
         F.col("key_bytes").alias("key"),
         alert_json(alerts).alias("value"),
     )
-
-
-def transaction_json(txns: DataFrame) -> Column:
-    """Transaction as JSON text (amount as a JSON number, event_time in epoch ms)."""
-    return F.to_json(F.struct(
-        "txn_id", "account_id", F.col("amount"), "currency", "type", "channel", "merchant_id",
-        F.unix_millis(F.col("event_time")).alias("event_time"), "metadata",
-    ), {"ignoreNullFields": "false"})

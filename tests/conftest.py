@@ -52,3 +52,17 @@ def envelope_rows(records, topic="bank.transactions.v1"):
 def envelope_df(spark, records, topic="bank.transactions.v1"):
     from ledgerlark.sources.records import ENVELOPE_SCHEMA
     return spark.createDataFrame(envelope_rows(records, topic), ENVELOPE_SCHEMA)
+
+
+def sequential_velocity(times, window_ms=60_000, limit=5):
+    """The rule as a plain loop over one key's times in arrival order.
+
+    Returns ``(history_size, fires)`` for each time.
+    """
+    hist: list[int] = []
+    out = []
+    for t in times:
+        hist = [h for h in hist if h >= t - window_ms]
+        hist.append(t)
+        out.append((len(hist), len(hist) == limit))
+    return out

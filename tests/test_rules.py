@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlark.operators import rules
-from ledgerlark.operators.velocity import sequential_velocity
 from ledgerlark.sources import records
-from tests.conftest import ACCOUNTS, BASE_MS, envelope_df, txn_value
+from tests.conftest import ACCOUNTS, BASE_MS, envelope_df, sequential_velocity, txn_value
 
 EDGES = ["10000.00", "10000.01", "20000.00", "20000.01"]
 

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from ledgerlark.operators.velocity import sequential_velocity, velocity_flags
+from ledgerlark.operators.velocity import velocity_flags
+from tests.conftest import sequential_velocity
 
 
 def random_sequences(n_keys=150, seed=7):
