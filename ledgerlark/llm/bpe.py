@@ -41,11 +41,11 @@ def byte_characters() -> list[str]:
     return [chr(b if b in visible else next(spare)) for b in range(256)]
 
 
-class Strings:
-    """Strings laid end to end, so that any sequence of them is joined by one numpy gather."""
+class Sequences:
+    """Id sequences laid end to end, so that any choice of them is joined by one numpy gather."""
 
-    def __init__(self, parts: list[bytes] | list[list[int]], kind: str):
-        self.flat = np.array(list(chain.from_iterable(parts)), kind)
+    def __init__(self, parts: list[list[int]]):
+        self.flat = np.array(list(chain.from_iterable(parts)), np.int32)
         self.sizes = np.array([len(p) for p in parts], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
@@ -54,7 +54,7 @@ class Strings:
         shift = self.starts[which] - (np.cumsum(sizes) - sizes)
         return self.flat[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
-    def add(self, more: "Strings") -> None:
+    def add(self, more: "Sequences") -> None:
         self.starts = np.concatenate([self.starts, more.starts + len(self.flat)])
         self.sizes = np.concatenate([self.sizes, more.sizes])
         self.flat = np.concatenate([self.flat, more.flat])
@@ -79,13 +79,14 @@ class ByteBpe:
         self.tokenizer = Tokenizer(models.BPE(vocab=ids, merges=merges, ignore_merges=True, cache_capacity=0))
         self.characters = dict(enumerate(table))
         top = max(names) + 1
-        self.bytes = Strings([self.token_bytes.get(i, b"") for i in range(top)], "uint8")
-        self.decimals = Strings([b"%d," % i for i in range(top)], "uint8")
+        self.bytes = [self.token_bytes.get(i, b"") for i in range(top)]
+        self.sizes = np.array([len(token) for token in self.bytes])
+        self.decimals = [b"%d" % i for i in range(top)]
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}  # words that follow a space
-        self.known_ids = Strings([], "int32")
+        self.known_ids = Sequences([])
 
     def _encode_parts(self, parts: list[str]) -> list[list[int]]:
         """Ids of texts or words.  The library gets the bytes of each piece as one character each."""
@@ -106,7 +107,7 @@ class ByteBpe:
         words = [[text] if NEXT_TO_SPACE.search(text) else text.split(" ") for text in texts]
         new = list(set(chain.from_iterable(own[1:] for own in words)).difference(self.known))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.known_ids.add(Strings(self._encode_parts([f" {word}" for word in new]), "int32"))
+        self.known_ids.add(Sequences(self._encode_parts([f" {word}" for word in new])))
         return [
             np.concatenate([
                 np.array(first, "int32"),
@@ -117,17 +118,17 @@ class ByteBpe:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of all tokens, joined before any text is made of them."""
-        return self.bytes.join(ids).tobytes()
+        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
 
     def written(self, ids: np.ndarray) -> bytes:
         """The decimal ids, joined by commas."""
-        return self.decimals.join(ids).tobytes()[:-1]
+        return b",".join(map(self.decimals.__getitem__, ids.tolist()))
 
     def offsets(self, text: str, ids: np.ndarray) -> list[tuple[int, int]]:
         """For each id the span of characters that its bytes belong to; a split character is in both spans."""
         owner = [at for at, c in enumerate(text) for _ in range(len(c.encode()))]
         spans, at = [], 0
-        for end in np.cumsum(self.bytes.sizes[ids]).tolist():
+        for end in np.cumsum(self.sizes[ids]).tolist():
             spans.append((owner[at], owner[end - 1] + 1))
             at = end
         return spans
