@@ -79,9 +79,10 @@ class ByteBpe:
         self.tokenizer = Tokenizer(models.BPE(vocab=ids, merges=merges, ignore_merges=True, cache_capacity=0))
         self.characters = dict(enumerate(table))
         top = max(names) + 1
-        self.bytes = [self.token_bytes.get(i, b"") for i in range(top)]
+        # Text is joined much faster than bytes: one character stands for each byte.
+        self.bytes = [self.token_bytes.get(i, b"").decode("latin-1") for i in range(top)]
         self.sizes = np.array([len(token) for token in self.bytes])
-        self.decimals = [b"%d" % i for i in range(top)]
+        self.decimals = [str(i) for i in range(top)]
         self._forget()
 
     def _forget(self) -> None:
@@ -118,11 +119,11 @@ class ByteBpe:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of all tokens, joined before any text is made of them."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
+        return "".join(map(self.bytes.__getitem__, ids.tolist())).encode("latin-1")
 
     def written(self, ids: np.ndarray) -> bytes:
         """The decimal ids, joined by commas."""
-        return b",".join(map(self.decimals.__getitem__, ids.tolist()))
+        return ",".join(map(self.decimals.__getitem__, ids.tolist())).encode()
 
     def offsets(self, text: str, ids: np.ndarray) -> list[tuple[int, int]]:
         """For each id the span of characters that its bytes belong to; a split character is in both spans."""
