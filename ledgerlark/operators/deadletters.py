@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.headers import header, last_header, last_header_text
 from ledgerlark.functions.text import one_line_error, parse_utc_seconds, utc_seconds_text
+from ledgerlark.sources.records import topic_records
 
 # The diagnostic headers of a dead letter, in the order they are written.
 DLQ_HEADERS = [
@@ -79,6 +80,12 @@ def dead_letters(failed: DataFrame, group: str, failed_at: dt.datetime = DEFAULT
     return out.withColumn("headers", headers)
 
 
+def letter_records(letters: DataFrame, topic: str) -> DataFrame:
+    """Dead letters as records of a dead-letter topic, each at the position of the record it holds."""
+    return topic_records(letters, topic, F.col("original_partition"), F.col("original_offset"),
+                         parse_utc_seconds(F.col("failed_at")), F.col("key"), F.col("value"), F.col("headers"))
+
+
 def undecodable(decoded: DataFrame) -> DataFrame:
     """Records whose value is present but does not decode."""
     return decoded.filter(~F.col("ok") & F.col("value").isNotNull())

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from ledgerlark.functions.ids import notification_id
 from ledgerlark.operators.rules import route_channel
 from ledgerlark.operators.topk import top_k_per_group
+from ledgerlark.sources.records import topic_records
 
 DEFAULT_GROUP = "notifier"
+NOTIFICATION_PARTITIONS = 3
+PARTITION_BITS = 16  # room for the alerts topic's partition numbers
 INGESTED, DUPLICATE, REJECTED = "INGESTED", "DUPLICATE", "REJECTED"
 
 ALERT_FIELDS = ["alert_id", "txn_id", "account_id", "rule_name", "severity", "detected_at", "details"]
@@ -84,13 +87,13 @@ def unknown_account_alerts(outcomes: DataFrame) -> DataFrame:
             .select("alert_id", "f.account_id", "f.partition", "f.offset", "deliveries"))
 
 
-def notification_rows(outcomes: DataFrame, created_at: dt.datetime | None = None) -> DataFrame:
-    """One stored notification per ingested alert: customer, routed channel, status SENT."""
+def notification_rows(outcomes: DataFrame, created_at: dt.datetime | None = None, *carried: str) -> DataFrame:
+    """One stored notification per ingested alert: customer, routed channel, status SENT, and ``carried`` columns."""
     created = F.lit(created_at).cast("timestamp") if created_at is not None else F.current_timestamp()
     return (outcomes.filter(F.col("outcome") == F.lit(INGESTED))
             .select(notification_id(F.col("alert_id")).alias("notification_id"), "alert_id", "customer_id",
                     route_channel(F.col("severity")).alias("channel"), F.lit("SENT").alias("status"),
-                    created.alias("created_at")))
+                    created.alias("created_at"), *carried))
 
 
 def notification_events(rows: DataFrame, topic: str) -> DataFrame:
@@ -99,6 +102,20 @@ def notification_events(rows: DataFrame, topic: str) -> DataFrame:
                        "customer_id", "alert_id", "channel", "created_at")
 
 
+def notification_records(rows: DataFrame, topic: str) -> DataFrame:
+    """Notifications as records of their topic, keyed by customer id.
+
+    ``rows`` also carry the ``partition`` and ``offset`` of the ingested delivery.  Both go into the record's offset,
+    so offsets are unique, though with gaps, and the same notification always gets the same position.
+    """
+    partition = F.pmod(F.xxhash64("customer_id"), F.lit(NOTIFICATION_PARTITIONS))
+    offset = F.shiftleft("offset", PARTITION_BITS) + F.col("partition")
+    body = F.to_json(F.struct("notification_id", "customer_id", "alert_id", "channel",
+                              F.unix_millis("created_at").alias("created_at")))
+    return topic_records(rows, topic, partition, offset, F.col("created_at"), F.encode("customer_id", "UTF-8"),
+                         F.encode(body, "UTF-8"))
+
+
 def notification_counts(outcomes: DataFrame) -> DataFrame:
     """Per alert id: deliveries received and notifications created (0 or 1)."""
     return (outcomes.groupBy("alert_id")

@@ -18,7 +18,7 @@ from ledgerlark.functions.text import epoch_millis, floor_to_millis
 from ledgerlark.operators.velocity import (
     DEFAULT_CHUNK_SPAN, DEFAULT_LIMIT, DEFAULT_WINDOW_MS, velocity_flags as _velocity_scan,
 )
-from ledgerlark.sources.records import POSITION
+from ledgerlark.sources.records import POSITION, alert_json, topic_records
 
 AMOUNT_RULE = "AMOUNT_THRESHOLD"
 VELOCITY_RULE = "VELOCITY_WINDOW"
@@ -124,6 +124,22 @@ def fraud_alerts(decoded: DataFrame, threshold=DEFAULT_THRESHOLD, window_ms: int
         velocity_alerts(decoded, window_ms, limit, chunk_span))
 
 
+def alert_records(alerts: DataFrame, topic: str) -> DataFrame:
+    """Alerts as records of the alerts topic, keyed by the input record's key.
+
+    A transaction record raises at most one alert per rule.  Its alerts keep its partition and take the two offsets
+    that belong to its own, so positions are unique and a rerun gives the same ones.
+    """
+    offset = F.col("offset") * 2 + (F.col("rule_name") == VELOCITY_RULE).cast("int")
+    return topic_records(alerts, topic, F.col("partition"), offset, F.col("detected_at"), F.col("key_bytes"),
+                         F.encode(alert_json(alerts), "UTF-8"))
+
+
+def source_offset(alert_offset: Column) -> Column:
+    """Offset of the transaction record that raised the alert at this offset of the alerts topic."""
+    return F.floor(alert_offset / 2).cast("long")
+
+
 def route_channel(severity: Column) -> Column:
     """Notification channel: SMS for HIGH, PUSH for MEDIUM, EMAIL for anything else."""
     return (F.when(severity == F.lit("HIGH"), F.lit("SMS"))

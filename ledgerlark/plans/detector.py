@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlark.functions.text import epoch_millis
 from ledgerlark.operators import deadletters as dl
 from ledgerlark.operators import rules
+from ledgerlark.operators.archive import archive_transactions, read_archive
+from ledgerlark.operators.backtest import backtest
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources.sinks import read_keyed, write_batch
 from ledgerlark.sources import records
@@ -78,7 +81,8 @@ def run_detector(envelope: DataFrame, out_dir: str, batch_id: int = 0, threshold
 
     Writes alert records keyed by the input key to ``<out_dir>/alerts`` and
     dead letters (undecodable records and null values, with the eight
-    headers) to ``<out_dir>/dead_letters``, each as the batch's partition.
+    headers) to ``<out_dir>/dead_letters``, each as the batch's partition and
+    in the layout of topic logs, so the notifier and the replay can read them.
     Every input record is decoded, quarantined or dead-lettered as a
     processing failure.  Rerunning a batch id rewrites the same rows.  A
     failed dead-letter write fails the job.
@@ -88,21 +92,34 @@ def run_detector(envelope: DataFrame, out_dir: str, batch_id: int = 0, threshold
     distinct = records.distinct_records(decoded)
     letters = (dl.dead_letters(dl.undecodable(distinct), "fraud-detector", failed_at)
                .unionByName(dl.dead_letters(dl.null_values(distinct), "fraud-detector", failed_at)))
-    write_batch(letters.withColumn("topic", F.lit(TRANSACTIONS_DLQ)), f"{out_dir}/dead_letters", batch_id)
+    write_batch(dl.letter_records(letters, TRANSACTIONS_DLQ), f"{out_dir}/dead_letters", batch_id)
     alerts = rules.fraud_alerts(decoded, threshold, window_ms, limit)
-    write_batch(records.encode_alert_records(alerts, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
+    write_batch(rules.alert_records(alerts, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
 
 
 def read_alert_sink(spark: SparkSession, path: str) -> DataFrame:
-    """Alerts written by the detector, decoded back from their records, one per (partition, offset, rule)."""
-    written = read_keyed(spark, path, ["partition", "offset", "rule_name"], records.ALERT_RECORD_SCHEMA)
-    envelope = written.select(F.col("topic"), F.col("partition"), F.col("offset"),
-                              F.lit(None).cast("timestamp").alias("timestamp"), F.col("key"),
-                              F.encode(F.col("value"), "UTF-8").alias("value"),
-                              F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))
-    decoded = records.decode_alerts(envelope)
+    """Alerts written by the detector, decoded back from their records, with the transaction record's position."""
+    decoded = records.decode_alerts(read_keyed(spark, path, records.POSITION, records.ENVELOPE_SCHEMA))
     return decoded.select("alert_id", "txn_id", "account_id", "rule_name", "severity", "detected_at", "details",
-                          "partition", "offset")
+                          "partition", rules.source_offset(F.col("offset")).alias("offset"))
+
+
+def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What other thresholds, limits and windows would have flagged; the log is decoded once and kept for all."""
+    decoded = records.distinct_records(decoded_transactions(spark, folder)).filter("ok")
+    path = f"{run_folder(spark, 'backtest')}/transactions"
+    decoded.select("key", "partition", "offset", epoch_millis(F.col("record_ts")).alias("t_ms"), "txn_id",
+                   "account_id", "amount").write.parquet(path)
+    return backtest(spark.read.parquet(path))
+
+
+def transaction_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the log's transactions by event date and return the archive."""
+    path = f"{run_folder(spark, 'archive')}/transactions"
+    decoded = decoded_transactions(spark, folder).filter("ok")
+    archive_transactions(decoded.withColumn("geo_region", records.geo_region())
+                         .withColumn("event_date", F.to_date("event_time")), path)
+    return read_archive(spark, path)
 
 
 def fraud_detector_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.series import labels_text
-from ledgerlark.operators import alerting, metrics
+from ledgerlark.operators import alerting, incidents, metrics
 from ledgerlark.operators.alerting import Rule
+from ledgerlark.plans.logs import service_errors
 from ledgerlark.session import ensure_utc, run_folder
+from ledgerlark.sources.records import distinct_records
 from ledgerlark.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc)
@@ -232,6 +234,21 @@ def metric_rule_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(states.schema).parquet(path).select(*alerting.STATE_COLUMNS)
 
 
+def incident_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of firing alerts with the service errors and dead letters that fell into them, written as a table."""
+    found = incidents.incidents(metric_rule_evaluation(spark, folder))
+    errors = service_errors(spark, folder).filter(F.col("level") == "ERROR")
+    letters = distinct_records(read_table(spark, folder, "dead_letters")).withColumnRenamed("timestamp", "ts")
+    counted = incidents.count_during(incidents.count_during(found, errors, "errors"), letters, "dead_letters")
+    grid = metrics.evaluation_grid(read_table(spark, folder, "metric_samples"))
+    ongoing = F.lit(True) if grid is None else F.unix_micros("firing_until") >= grid.last_us
+    report = counted.select("alertname", "firing_from", "firing_until", "active_since", "severity", "series", "errors",
+                            "dead_letters", ongoing.alias("ongoing"))
+    path = f"{run_folder(spark, 'incidents')}/report"
+    report.write.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
 def firing_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of firing series per alert name at each instant."""
     return alerting.firing_alert_counts(evaluate_rules(spark, folder))

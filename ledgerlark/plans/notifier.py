@@ -12,7 +12,7 @@ from ledgerlark.operators import ingest
 from ledgerlark.operators.topology import topic_totals as _topic_totals
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources import records
-from ledgerlark.sources.sinks import read_sink, write_batch
+from ledgerlark.sources.sinks import read_keyed, read_sink, write_batch
 from ledgerlark.sources.tables import ALERTS_DLQ, ALERTS_TOPIC, NOTIFICATIONS_TOPIC, TRANSACTIONS_TOPIC, read_table
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_ts", "key", "value", "ok", "alert_id", "txn_id",
@@ -74,6 +74,21 @@ def notification_events(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.notification_events(notification_rows(spark, folder), NOTIFICATIONS_TOPIC)
 
 
+def notification_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish notifications as records with key and value bytes, and return what reading them back gives.
+
+    Records that cannot be read back go to the run's ``unreadable`` table, with their bytes and the reason.
+    """
+    run = run_folder(spark, "notifications")
+    rows = ingest.notification_rows(_outcomes(spark, folder), DEFAULT_CLOCK, "partition", "offset")
+    write_batch(ingest.notification_records(rows, NOTIFICATIONS_TOPIC), f"{run}/records", 0)
+    decoded = records.decode_notifications(
+        read_keyed(spark, f"{run}/records", records.POSITION, records.ENVELOPE_SCHEMA))
+    write_batch(decoded.filter(~F.col("ok")).select(*records.POSITION, "key", "value", "error"), f"{run}/unreadable", 0)
+    return decoded.filter("ok").select("alert_id", *records.POSITION, "key", "value", "notification_id",
+                                       "customer_id", "channel", "created_at")
+
+
 def notification_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per alert id, deliveries received and notifications created."""
     return ingest.notification_counts(_outcomes(spark, folder))
@@ -134,7 +149,7 @@ def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_
 
     - ``ledger``: one row per ingested alert holding its marker, stored alert
       and notification, written in one partition write (all or nothing);
-    - ``events``: notification events keyed by customer id;
+    - ``events``: notification records keyed by customer id;
     - ``rejects``: alerts of unknown accounts, without markers, one row for each alert id over all batches;
     - ``dead_letters``: undecodable records (null values are skipped);
     - ``outcomes``: the label of every delivery.
@@ -152,7 +167,7 @@ def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_
                    .select("consumer_group", F.col("alert_id").alias("event_id")))
         all_markers = markers.select("consumer_group", "event_id").unionByName(earlier)
         outcomes = ingest.ingest_outcomes(ingest.deliveries(decoded), all_markers, accounts, group).persist()
-        notes = ingest.notification_rows(outcomes, clock)
+        notes = ingest.notification_rows(outcomes, clock, "partition", "offset")
         ingested = outcomes.filter(F.col("outcome") == F.lit(ingest.INGESTED))
         ledger = ingested.join(notes.select("alert_id", "notification_id", "channel", "status", "created_at"),
                                "alert_id").select(
@@ -160,14 +175,14 @@ def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_
             F.lit(clock).cast("timestamp").alias("processed_at"), "txn_id", "account_id", "rule_name", "severity",
             "detected_at", "details", "notification_id", "customer_id", "channel", "status", "created_at")
         write_batch(ledger, ledger_path, batch_id)
-        write_batch(ingest.notification_events(notes, NOTIFICATIONS_TOPIC), f"{out_dir}/events", batch_id)
+        write_batch(ingest.notification_records(notes, NOTIFICATIONS_TOPIC), f"{out_dir}/events", batch_id)
         first = F.min(F.struct("partition", "offset", "account_id")).alias("f")
         known = (read_sink(spark, f"{out_dir}/rejects", REJECT_SCHEMA).filter(F.col("batch_id") != F.lit(batch_id)))
         write_batch(outcomes.filter(F.col("outcome") == F.lit(ingest.REJECTED)).groupBy("alert_id").agg(first)
                     .join(known.select("alert_id"), "alert_id", "left_anti")
                     .select("alert_id", "f.account_id", "f.partition", "f.offset"), f"{out_dir}/rejects", batch_id)
-        write_batch(dl.dead_letters(dl.undecodable(decoded), group, clock).withColumn("topic", F.lit(ALERTS_DLQ)),
-                    f"{out_dir}/dead_letters", batch_id)
+        letters = dl.dead_letters(dl.undecodable(decoded), group, clock)
+        write_batch(dl.letter_records(letters, ALERTS_DLQ), f"{out_dir}/dead_letters", batch_id)
         write_batch(outcomes.select(*OUTCOME_COLUMNS), f"{out_dir}/outcomes", batch_id)
         outcomes.unpersist()
     finally:

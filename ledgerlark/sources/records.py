@@ -36,6 +36,7 @@ POSITION = ["topic", "partition", "offset"]
 TRANSACTION_TYPES = ["DEBIT", "CREDIT", "TRANSFER"]
 TRANSACTION_CHANNELS = ["ATM", "POS", "ONLINE", "BRANCH"]
 SEVERITIES = ["LOW", "MEDIUM", "HIGH"]
+NOTIFICATION_CHANNELS = ["SMS", "EMAIL", "PUSH"]
 
 AMOUNT = T.DecimalType(14, 2)
 
@@ -254,6 +255,26 @@ def decode_alerts(envelope: DataFrame) -> DataFrame:
     )
 
 
+def decode_notifications(envelope: DataFrame) -> DataFrame:
+    """Type every record as a Notification; bad records keep bytes and a reason."""
+    texts = ["notification_id", "customer_id", "alert_id", "channel"]
+    checks = _envelope_checks() + [
+        (_is_string(name), f"DecodeError: {name} missing or not a string") for name in texts[:3]] + [
+        (_is_enum("channel", NOTIFICATION_CHANNELS), "DecodeError: channel is not SMS, EMAIL or PUSH"),
+        (_is_epoch_millis("created_at"), "DecodeError: created_at is not integer epoch milliseconds")]
+    reads = {name: (name, "string") for name in texts} | {"created_at": ("created_at", "bigint")}
+    probed = _read_fields(_parse_payload(envelope, list(reads)), reads)
+    checked = probed.withColumn("error", _first_failure(checks)).withColumn("ok", _decoded_flag())
+    return checked.select("topic", "partition", "offset", "key", "value", "ok",
+                          *[_typed(_get(name), name) for name in texts],
+                          _typed(F.timestamp_millis(_get("created_at")), "created_at"), "error")
+
+
+def geo_region(default: str = "unknown") -> Column:
+    """The region of a decoded transaction; payloads written before the field existed take the default."""
+    return F.when(F.col("has_geo_region"), F.col("geo_region")).otherwise(F.lit(default))
+
+
 def read_with_defaults(decoded: DataFrame, default_geo_region: str = "unknown") -> DataFrame:
     """Read mixed producer versions into the newer reader schema.
 
@@ -266,8 +287,7 @@ def read_with_defaults(decoded: DataFrame, default_geo_region: str = "unknown")
     has = F.col("has_geo_region")
     return decoded.select(
         "topic", "partition", "offset", "ok", "txn_id",
-        F.when(F.col("ok") & has, F.col("geo_region"))
-         .when(F.col("ok"), F.lit(default_geo_region)).alias("geo_region"),
+        F.when(F.col("ok"), geo_region(default_geo_region)).alias("geo_region"),
         F.when(F.col("ok") & has, F.lit(2)).when(F.col("ok"), F.lit(1)).cast("int").alias("version"),
     )
 
@@ -281,8 +301,12 @@ def alert_json(alert: DataFrame) -> Column:
     ), {"ignoreNullFields": "false"})
 
 
-ALERT_RECORD_SCHEMA = ("partition int, offset bigint, rule_name string, topic string, key binary, value string, "
-                       "batch_id bigint")
+def topic_records(rows: DataFrame, topic: str, partition: Column, offset: Column, timestamp: Column, key: Column,
+                  value: Column, headers: Column | None = None) -> DataFrame:
+    """Rows as records in the layout of topic logs, one record each."""
+    cells = [F.lit(topic), partition, offset, timestamp, key, value, F.lit(None) if headers is None else headers]
+    return rows.select(*[cell.cast(field.dataType).alias(field.name)
+                         for cell, field in zip(cells, ENVELOPE_SCHEMA.fields, strict=True)])
 
 
 def encode_alert_records(alerts: DataFrame, topic: str) -> DataFrame:

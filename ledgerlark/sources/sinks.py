@@ -29,6 +29,18 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the table versions ``<path>/v=<n>`` whose write has finished, in order."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(root)]
+    return sorted(int(f.getName()[2:]) for f in folders
+                  if f.getName().startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
+
 def read_sink(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """All committed batches of a sink; empty if none was written yet or none had rows."""
     found = spark.read.schema(schema).parquet(path) if has_table(spark, path) else None

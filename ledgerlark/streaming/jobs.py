@@ -12,7 +12,7 @@ from ledgerlark.operators import deadletters as dl
 from ledgerlark.operators import rules
 from ledgerlark.plans.notifier import ingest_batch
 from ledgerlark.sources import records
-from ledgerlark.sources.sinks import write_batch
+from ledgerlark.sources.sinks import complete_versions, write_batch
 from ledgerlark.sources.tables import ALERTS_TOPIC, TRANSACTIONS_DLQ
 from ledgerlark.streaming.source import envelope_stream, run_to_end
 from ledgerlark.streaming.velocity import velocity_stream_flags
@@ -34,7 +34,7 @@ def start_detector_alerts(spark: SparkSession, source: str, out_dir: str, checkp
     alerts = amount.unionByName(velocity)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(records.encode_alert_records(batch, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
+        write_batch(rules.alert_records(batch, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
 
     return (alerts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -53,7 +53,7 @@ def start_detector_dead_letters(spark: SparkSession, source: str, out_dir: str,
         distinct = records.distinct_records(batch)
         letters = (dl.dead_letters(dl.undecodable(distinct), "fraud-detector", failed_at)
                    .unionByName(dl.dead_letters(dl.null_values(distinct), "fraud-detector", failed_at)))
-        write_batch(letters.withColumn("topic", F.lit(TRANSACTIONS_DLQ)), f"{out_dir}/dead_letters", batch_id)
+        write_batch(dl.letter_records(letters, TRANSACTIONS_DLQ), f"{out_dir}/dead_letters", batch_id)
 
     return (bad.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -73,7 +73,7 @@ def start_velocity_stream(spark: SparkSession, source: str, out_dir: str, checkp
     alerts = rules.velocity_alerts_from_flags(fired, window_ms, limit)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(records.encode_alert_records(batch, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
+        write_batch(rules.alert_records(batch, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
 
     return (alerts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -148,23 +148,9 @@ def start_account_sync(spark: SparkSession, source: str, snapshot: DataFrame, ou
             .trigger(availableNow=True).start())
 
 
-def _versions(spark: SparkSession, out_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/state")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def latest_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest committed state version (below ``before`` when given)."""
-    versions = [v for v in _versions(spark, out_dir) if before is None or v < before]
+    versions = [v for v in complete_versions(spark, f"{out_dir}/state") if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{out_dir}/state/v={versions[-1]}")

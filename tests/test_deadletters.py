@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlark.operators import deadletters as dl
-from ledgerlark.plans.deadletters import run_replay
+from ledgerlark.plans.deadletters import ReplayFailed, run_replay
 from ledgerlark.sources.records import ENVELOPE_SCHEMA
 
 NOON = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
@@ -43,15 +43,28 @@ def test_headers_that_are_odd_or_missing(letters):
     assert (rows[1]["failed_at"], rows[1]["failed_at_text"], rows[1]["original_offset"]) == (None, "yesterday", None)
 
 
-def test_replay_publishes_what_is_pending(spark, letters, tmp_path):
+def test_replay_goes_on_where_the_last_run_stopped(spark, letters, tmp_path):
     known = [("dlq.original.topic", b"parcels")]
     log = letters(known, known, [], known)
     committed = spark.createDataFrame([("replayer", "parcels.dlq", 4, 21)], COMMITTED)
-    plan = dl.replay_plan(dl.pending_records(log, committed, "replayer"))
-    assert run_replay(plan, committed, "replayer", f"{tmp_path}/run") == {
-        "replayed": 2, "skipped": 1, "failed": 0, "total": 3}
-    moved = spark.read.schema(COMMITTED).parquet(f"{tmp_path}/run/committed_offsets")
-    assert dl.pending_records(log, moved, "replayer").count() == 0
+
+    def run(**options):
+        counts = run_replay(log, committed, "replayer", str(tmp_path), **options)
+        return [counts[c] for c in ("replayed", "skipped", "failed", "total")]
+
+    def broken(records, path):
+        raise OSError("topic is read-only")
+
+    assert run(dry_run=True) == [2, 1, 0, 3]
+    with pytest.raises(ReplayFailed) as stopped:
+        run(publish=broken)
+    assert (stopped.value.summary["replayed"], stopped.value.summary["failed"]) == (0, 2)
+    assert run(limit=1) == [1, 0, 0, 1]
+    assert run() == [1, 1, 0, 2]
+    assert run() == [0, 0, 0, 0]
+    published = [r["source_offset"] for n in range(2)
+                 for r in spark.read.parquet(f"{tmp_path}/published/v={n}").collect()]
+    assert published == [21, 23]
 
 
 ATTEMPTS = ("consumer_group string, topic string, partition int, offset bigint, attempt int, failed_at timestamp, "
