@@ -40,11 +40,11 @@ def _threshold_literal(threshold) -> Column:
 def amount_threshold_hits(decoded: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
     """Decoded records with ``amount > threshold``, strictly; one row per position.
 
-    Currency, type and key are not looked at.
+    Currency, type and key are not looked at.  A stream keeps repeated positions, as it would have to remember every
+    position for ever; readers of its sink count them once.
     """
-    return (decoded
-            .filter(F.col("ok") & (F.col("amount").cast("decimal(38,10)") > _threshold_literal(threshold)))
-            .dropDuplicates(POSITION))
+    hits = decoded.filter(F.col("ok") & (F.col("amount").cast("decimal(38,10)") > _threshold_literal(threshold)))
+    return hits if decoded.isStreaming else hits.dropDuplicates(POSITION)
 
 
 def amount_severity(amount: Column, threshold=DEFAULT_THRESHOLD) -> Column:
