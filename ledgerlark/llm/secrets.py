@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -28,6 +29,7 @@ SENSITIVE = re.compile(
     r"[^\n]{0,24}?[\s\"'=:]", re.A | re.I)
 SENSITIVE_WORDS = ("key", "secret", "token", "pass", "pwd", "credential", "bearer", "auth", "signature", "private")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+PIECE = 20  # characters measured at a time, at least
 IDENTIFIERS = (
     "access account address admin api application argument array async auth authentication authorization await "
     "backend base64 boolean bucket buffer build cache callback class client cloud cluster commit config configuration "
@@ -80,6 +82,17 @@ def novelty(text: str, start: int, end: int, around: int = 400) -> float:
     return marginal / len(candidate)
 
 
+def novelty_in_pieces(text: str, start: int, end: int) -> float:
+    """Mean novelty of the string's pieces, each of which knows the others.
+
+    In a long string the compressor also codes frequent characters shorter, which makes random ones look known; pieces
+    are too short for that.
+    """
+    n = max(1, (end - start) // PIECE)
+    cuts = [start + (end - start) * i // n for i in range(n + 1)]
+    return sum(novelty(text, a, b) * (b - a) for a, b in pairwise(cuts)) / (end - start)
+
+
 def novel_spans(text: str, base: list[Span], least: float = 0.95) -> list[Span]:
     """Strings in a sensitive context that hardly compress, outside the base spans."""
     lower = text.lower()
@@ -96,7 +109,7 @@ def novel_spans(text: str, base: list[Span], least: float = 0.95) -> list[Span]:
         start, end = match.span()
         seen = end
         mixed = re.search(r"\d", match[0]) and re.search(r"[A-Za-z]", match[0])
-        if mixed and not any(a < end and start < b for a, b in taken) and novelty(text, start, end) >= least:
+        if mixed and not any(a < end and start < b for a, b in taken) and novelty_in_pieces(text, start, end) >= least:
             found.append((start, 3, end))
     return found
 
