@@ -7,8 +7,11 @@ needs nearly all of its bytes, while an ordinary identifier, path or word costs
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
+from math import log2
+from string import ascii_lowercase
 
 import pyarrow as pa
 import zstandard
@@ -23,12 +26,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")  # the same runs as [0-9a-f]+ of 32 characters or more
 KINDS = ("assign", "access", "hex", "novel")
 
-# Words that make the strings after them worth a look.
+# Words that, anywhere in an identifier, make the strings after it worth a look.
 SENSITIVE = re.compile(
-    r"(?:key|secret|token|passphrase|passw(?:or)?d|pwd|credential|bearer|authorization|signature|private|auth)s?\b"
-    r"[^\n]{0,24}?[\s\"'=:]", re.A | re.I)
+    r"(?:key|secret|token|passphrase|passw(?:or)?d|pwd|credential|bearer|signature|private|auth)\w{0,64}", re.A | re.I)
+REACH = 56  # characters from there to a string or from one string to the next, other strings not counted
 SENSITIVE_WORDS = ("key", "secret", "token", "pass", "pwd", "credential", "bearer", "auth", "signature", "private")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9_])(?=[A-Za-z0-9+/_=-]{16})[A-Za-z0-9+/_-]{14,}={0,2}")
 PIECE = 20  # characters measured at a time, at least
 IDENTIFIERS = (
     "access account address admin api application argument array async auth authentication authorization await "
@@ -49,6 +52,16 @@ IDENTIFIERS = (
     "changeme insert-here 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ).encode()
 
+
+
+def _rarity(words: str) -> dict[str, float]:
+    """For each pair of letters, the bits that its second letter takes after the first in the given words."""
+    pairs = Counter(a + b for a, b in pairwise(words))
+    firsts = Counter(a for a, b in pairwise(words) if b != " ")
+    return {a + b: -log2((pairs[a + b] + 0.3) / (firsts[a] + 0.3 * 26)) for a in ascii_lowercase for b in ascii_lowercase}
+
+
+RARITY = _rarity(IDENTIFIERS.decode().partition(" changeme")[0])
 Span = tuple[int, int, int]  # start, index in KINDS, end
 
 
@@ -93,7 +106,17 @@ def novelty_in_pieces(text: str, start: int, end: int) -> float:
     return sum(novelty(text, a, b) * (b - a) for a, b in pairwise(cuts)) / (end - start)
 
 
-def novel_spans(text: str, base: list[Span], least: float = 0.95) -> list[Span]:
+def _scrambled(letters: str, least: float = 5.2) -> bool:
+    """Whether letters follow each other as at random, by the rarity of their pairs and the changes of case.
+
+    Unknown words of any language are as new to the compressor as a secret, but are written in common pairs.
+    """
+    pairs = [(a, b) for a, b in pairwise(letters) if a.isalpha() and b.isalpha()]
+    rarity = sum(RARITY[a.lower() + b.lower()] for a, b in pairs)
+    return rarity + 2 * sum(a.islower() != b.islower() for a, b in pairs) >= least * len(pairs)
+
+
+def novel_spans(text: str, base: list[Span], least: float = 0.93) -> list[Span]:
     """Strings in a sensitive context that hardly compress, outside the base spans."""
     lower = text.lower()
     if not any(word in lower for word in SENSITIVE_WORDS):
@@ -101,16 +124,17 @@ def novel_spans(text: str, base: list[Span], least: float = 0.95) -> list[Span]:
     taken, found = sorted((start, end) for start, _, end in base), []
     seen = 0
     for context in SENSITIVE.finditer(text):
-        line_end = text.find("\n", context.end())
-        stop = min(context.end() + 32, line_end if line_end >= 0 else len(text))
-        match = CANDIDATE.search(text, max(seen, context.end()))
-        if not match or match.start() > stop:
-            continue
-        start, end = match.span()
-        seen = end
-        mixed = re.search(r"\d", match[0]) and re.search(r"[A-Za-z]", match[0])
-        if mixed and not any(a < end and start < b for a, b in taken) and novelty_in_pieces(text, start, end) >= least:
-            found.append((start, 3, end))
+        at, left = max(seen, context.end()), REACH
+        while match := CANDIDATE.search(text, at, at + left + 16):
+            start = match.start()
+            left -= start - at
+            if left < 0 or "\n" in text[max(at, context.end() + 1):start]:
+                break
+            seen = at = end = CANDIDATE.match(text, start).end()
+            own = text[start:end]
+            mixed = re.search(r"[A-Za-z]", own) and (re.search(r"\d", own) or _scrambled(own))
+            if mixed and not any(a < end and start < b for a, b in taken) and novelty_in_pieces(text, start, end) >= least:
+                found.append((start, 3, end))
     return found
 
 
