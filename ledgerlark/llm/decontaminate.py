@@ -24,8 +24,9 @@ UNITS = (
     "dollars?|cents?|euros?|usd|eur|gbp"
 )
 NAME_MARK, UNIT_MARK, NUMBER = "~", "^", "0"
-# A capitalised word inside a sentence is taken for a name.
-NAME = r"(?<=[\p{Ll}\d,;] )(?=\p{Lu}\p{Ll})"
+# Capitalised words are taken for names.  So is the first word of a sentence in any case: it may be a name, and a copy
+# in lower case still has the same template.
+NAME = r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}])|(?:^|(?<=[.?!]\s))(?=\p{Ll}\p{Ll})"
 UNIT = rf"(?<=\d)\s?(?=(?i:{UNITS})\b)"
 TOKEN = r"[~^]?[\p{L}\p{M}]+|\d+(?:[.,:]\d+)*"
 
@@ -59,6 +60,18 @@ def _share(own: Column, other: Column) -> Column:
     return F.size(F.array_intersect(own, other)) / F.size(F.array_distinct(own))
 
 
+def _ordinary(items: DataFrame) -> DataFrame:
+    """item_id, item and those of its placeholder words that some passage writes in lower case inside a sentence."""
+    words = items.select("item_id", "item", F.explode(F.array_distinct("item")).alias("word"))
+    known = words.where(F.col("word").rlike(r"^\p{Ll}")).select("word").distinct()
+    marked = words.where(F.col("word").startswith(NAME_MARK))
+    found = marked.withColumn("plain", F.lower(F.substring("word", 2, 1000))).join(known.toDF("plain"), "plain")
+    found = found.groupBy("item_id", "item").agg(F.collect_set("word").alias("ordinary")).toDF("id", "own", "ordinary")
+    same = F.col("item_id").eqNullSafe(F.col("id")) & (F.col("item") == F.col("own"))
+    return items.join(found, same, "left").select(
+        "item_id", "item", F.coalesce("ordinary", F.array().cast("array<string>")).alias("ordinary"))
+
+
 def _slots(item: Column, doc: Column, shift: Column) -> Column:
     """Pairs of slot values (passage, document) where the document, read from the shift on, has the same slot."""
     pairs = F.transform(item, lambda own, i: F.struct(own.alias("item"), F.get(doc, (i + shift).cast("int")).alias("doc")))
@@ -75,12 +88,13 @@ def find(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: float
     columns are ignored.  ``key`` is a hash of the document's id and text, for joins back to the documents.
     """
     items = benchmark.select("item_id", tokens(F.col("text")).alias("item")).distinct()
-    items = items.select("item_id", "item", windows(template(F.col("item")), size).alias("item_windows"))
+    items = _ordinary(items).select("item_id", "item", "ordinary", windows(template(F.col("item")), size).alias("item_windows"))
     items = items.where(F.size("item_windows") > 0).checkpoint()
-    # With a share of windows in common, any larger set than the rest's holds one of them.
+    # With a share of windows in common, any larger set than the rest's holds one of them.  The last ones are taken, as
+    # the first word is written in another way where the passage does not begin a sentence.
     distinct = F.array_distinct("item_windows")
     needed = (F.size(distinct) - F.ceil(F.size(distinct) * F.lit(least)) + 1).cast("int")
-    items = items.withColumn("anchors", F.slice(distinct, F.lit(1), needed))
+    items = items.withColumn("anchors", F.slice(distinct, -needed, needed))
     anchors = items.withColumn("anchor", F.explode("anchors"))
     listed = bits.build(anchors, "anchor", anchors.count(), 1e-4)
 
@@ -93,16 +107,18 @@ def find(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: float
 
     pairs = pairs.select("*", computed_once(tokens(F.col("text"))).alias("doc"))
     pairs = pairs.select("*", computed_once(windows(template(F.col("doc")), size)).alias("doc_windows"))
-    lower = lambda c: F.transform(c, F.lower)
+    plain = lambda c: F.transform(c, lambda w: F.lower(F.ltrim(w, F.lit(NAME_MARK))))
     shift = F.array_position("doc_windows", F.col("anchor")) - F.array_position("item_windows", F.col("anchor"))
-    slots = _slots(F.col("item"), F.col("doc"), shift)
+    # Ordinary words at the start of a sentence may differ: they are no values of the question.
+    slots = F.filter(_slots(F.col("item"), F.col("doc"), shift), lambda p: ~F.array_contains("ordinary", p["item"]))
     scored = pairs.select(
         "doc_id", "item_id", F.xxhash64("doc_id", "text").alias("key"),
-        computed_once(_share(F.col("item_windows"), F.col("doc_windows"))).alias("coverage"),
-        computed_once(_share(windows(lower("item"), size), windows(lower("doc"), size)) >= least).alias("verbatim"),
+        computed_once(_share(F.col("item_windows"), F.col("doc_windows"))).alias("template"),
+        computed_once(_share(windows(plain("item"), size), windows(plain("doc"), size))).alias("same"),
         computed_once(slots).alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.item")))
-    return scored.where((F.col("coverage") >= least) & (F.col("verbatim") | consistent)).drop("slots")
+    return scored.where((F.col("same") >= least) | (F.col("template") >= least) & consistent).select(
+        "doc_id", "item_id", "key", F.greatest("template", "same").alias("coverage"), (F.col("same") >= least).alias("verbatim"))
 
 
 def remove(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: float = LEAST) -> DataFrame:
