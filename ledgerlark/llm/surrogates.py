@@ -2,8 +2,9 @@
 
 A surrogate follows from a secret key and the entity alone, so one person keeps one surrogate in all documents.
 Numbers go through a keyed permutation of the numbers of their length (a Feistel network), which can never give two
-entities the same surrogate.  Names and mail boxes are written from a keyed hash; a check over all entities of the
-corpus finds collisions, and the key's round is changed until there are none.
+entities the same surrogate.  Names and mail boxes are written from a keyed hash of over 50 bits.  Listed given names
+are few: one given name of the corpus owns each, the others get a second part.  A check over all entities makes sure
+that no two words or addresses share a surrogate.
 """
 
 from __future__ import annotations
@@ -24,7 +25,12 @@ NUMBER = r"(?=[\d+(])(?<![\p{L}\p{N}])(?:\+\d{1,3}[ \-.]?)?(?:\(\d{2,5}\)[ \-.]?
 # Forms of address, by the gender they tell.
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Mademoiselle|Señora|Señorita|Sra|Doña|Госпожа|Κυρία"
 MALE_TITLES = "Mr|Herrn|Herr|Monsieur|Señor|Sr|Don|Господин|Κύριος"
-NAME = rf"(?=\p{{Lu}})(?<=\b(?:{FEMALE_TITLES}|{MALE_TITLES}|Dr|Prof)\.? )\p{{Lu}}[\p{{Ll}}'\-]+(?: \p{{Lu}}[\p{{Ll}}'\-]+)?"
+TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES}|Dr|Prof)"
+# A name runs over all its capitalised words, initials and particles; a genitive s stays outside.
+TAIL = r"(?:['’\-](?!s\b)[\p{L}\p{M}]+)"
+PARTICLES = r"(?:(?:von|vom|van|der|den|dem|de|del|della|di|da|do|dos|das|du|la|le|los|zu|zum|zur|ter|ten|af|av|bin|ibn|al|el|y) )"
+PART = rf"(?:\p{{Lu}}(?:[\p{{L}}\p{{M}}]+{TAIL}*|{TAIL}+)|\p{{Lu}}\.(?= {PARTICLES}{{0,3}}\p{{Lu}}))"
+NAME = (rf"(?=[\p{{Lu}}vdlztabe])(?<=\b{TITLE}\.? )(?!{TITLE}\b){PARTICLES}{{0,3}}{PART}(?: {PARTICLES}{{0,3}}{PART})*")
 ENTITY = "|".join((EMAIL, ADDRESS, NUMBER, NAME))
 
 # Given names by script and gender.
@@ -36,14 +42,14 @@ GIVEN = {
     "greek": {"f": "Άννα Ελένη Ειρήνη Μαρία Σοφία Χριστίνα".split(),
               "m": "Γιώργος Δημήτρης Κώστας Νίκος Πέτρος Στέφανος".split()},
 }
-# A surname is written with one syllable for each four bits.
+# Made-up words are written in syllables of two letters, so different syllables give different words.
 SYLLABLES = {
-    "latin": "ba de fi go ku la me ni po ru sa te vi wo zu ha".split(),
-    "cyrillic": "ба де фи го ку ла ме ни по ру са те ви во зу ха".split(),
-    "greek": "βα δε φι γο κυ λα με νι πο ρυ σα τε βι θο ζυ χα".split(),
+    "latin": [a + b for a in "bcdfghjklmnpqrstvwxz" for b in "aeiou"],
+    "cyrillic": [a + b for a in "бвгджзклмнпрстфхцчшщ" for b in "аеиоу"],
+    "greek": [a + b for a in "βγδζθκλμνξπρστφχψ" for b in "αεηιου"],
 }
 # Female forms of address just before a name; the entity alone does not tell.
-FEMALE = rf"(?:{FEMALE_TITLES})\.? $"
+FEMALE = rf"\b(?:{FEMALE_TITLES})\.? (?:(?:Dr|Prof)\.? )*$"
 
 
 def _hash(key: str, *parts: Column) -> Column:
@@ -99,39 +105,69 @@ def _address(entity: Column, key: str) -> Column:
 
 
 def _word(seed: Column, script: str, n: int) -> Column:
-    syllables = F.array(*map(F.lit, SYLLABLES[script]))
-    return F.concat(*[F.get(syllables, F.shiftrightunsigned(seed, 4 * i).bitwiseAND(F.lit(15)).cast("int"))
+    """A word of up to nine syllables, different for different seeds but for about one pair in 100**n."""
+    table = SYLLABLES[script]
+    syllables, rest = F.array(*map(F.lit, table)), F.shiftrightunsigned(seed, 1)
+    return F.concat(*[F.get(syllables, F.pmod(F.call_function("div", rest, F.lit(len(table) ** i)), F.lit(len(table))).cast("int"))
                       for i in range(n)])
 
 
-def _name(entity: Column, female: Column, key: str) -> Column:
-    """A name of as many words in the same script; the last word alone decides the surname."""
-    words = F.split(entity, " ")
-    surname, given = F.element_at(words, -1), F.get(words, F.lit(0))
+def _by_script(word: Column, make: Callable[[str], Column]) -> Column:
+    return (F.when(word.rlike(r"\p{IsCyrillic}"), make("cyrillic"))
+            .when(word.rlike(r"\p{IsGreek}"), make("greek")).otherwise(make("latin")))
 
-    def written(script: str) -> Column:
-        def pick(gender: str) -> Column:
-            names = GIVEN[script][gender]
-            return F.get(F.array(*map(F.lit, names)), F.pmod(_hash(key, given), F.lit(len(names))).cast("int"))
-        last = F.initcap(_word(_hash(key, surname), script, 8))
-        return F.when(F.size(words) > 1, F.concat_ws(" ", F.when(female, pick("f")).otherwise(pick("m")), last)).otherwise(last)
 
-    return (F.when(entity.rlike(r"\p{IsCyrillic}"), written("cyrillic"))
-            .when(entity.rlike(r"\p{IsGreek}"), written("greek")).otherwise(written("latin")))
+def _surname(word: Column, key: str) -> Column:
+    return _by_script(word, lambda script: F.initcap(_word(_hash(key, word), script, 8)))
 
 
-def surrogate(entity: Column, before: Column, key: str) -> Column:
-    """The replacement of one entity; ``before`` is the text in front of it."""
+def _slot(word: Column, key: str) -> Column:
+    """The place of a given name's surrogate in the lists of its script, which are equally long for both genders."""
+    return _by_script(word, lambda script: F.pmod(_hash(key, word), F.lit(len(GIVEN[script]["f"]))).cast("int"))
+
+
+def _given(word: Column, female: Column, key: str, owners: list[str]) -> Column:
+    """A listed given name for its one owner; others that fall on it have a made-up second part."""
+    def listed(script: str) -> Column:
+        f, m = (F.array(*map(F.lit, GIVEN[script][gender])) for gender in "fm")
+        return F.get(F.when(female, f).otherwise(m), _slot(word, key))
+    name = _by_script(word, listed)
+    return F.when(word.isin(owners), name).otherwise(F.concat_ws("-", name, _surname(word, key)))
+
+
+def _is_name(entity: Column) -> Column:
+    return ~entity.rlike(r"[@\d]")
+
+
+def _people(entities: Column, parts: Column, key: str, owners: list[str]) -> Column:
+    """Every capitalised word of a text's names with its surrogate; ``parts`` are the stretches before the names."""
+    def of_name(entity: Column, i: Column) -> Column:
+        words = F.filter(F.split(entity, " "), lambda w: w.rlike(r"^\p{Lu}[^.]"))
+        female = F.get(parts, i).rlike(FEMALE)
+        return F.transform(words, lambda w, j: F.struct(w.alias("word"), F.when(
+            j == F.size(words) - 1, _surname(w, key)).otherwise(_given(w, female, key, owners)).alias("other")))
+    return F.flatten(F.transform(entities, lambda e, i: F.when(_is_name(e), of_name(e, i)).otherwise(
+        F.array().cast("array<struct<word:string,other:string>>"))))
+
+
+def _renamed(name: Column, people: Column) -> Column:
+    """The name with every word replaced; particles stay, initials are all the same."""
+    return F.array_join(F.transform(F.split(name, " "), lambda w: F.when(w.rlike(r"^\p{Lu}\.$"), F.lit("N.")).otherwise(
+        F.coalesce(F.get(F.filter(people, lambda p: p["word"] == w), F.lit(0))["other"], w))), " ")
+
+
+def surrogate(entity: Column, key: str) -> Column:
+    """The replacement of one entity; of names, that of a surname."""
     digits = F.regexp_replace(entity, r"\D", "")
     country = F.regexp_extract(entity, r"^\+\d{1,3}", 0)
     rest = F.substring(entity, F.length(country) + 1, F.length(entity))
     number = F.concat(country, _refilled(rest, permuted(F.regexp_replace(rest, r"\D", ""), key)))
-    mail = F.concat(_word(_hash(key, F.lower(entity)), "latin", 12), F.lit("@example.net"))
+    mail = F.concat(_word(_hash(key, F.lower(entity)), "latin", 9), F.lit("@example.net"))
     valid = F.forall(F.split(entity, r"\."), lambda p: p.cast("int") < 256)
     return (F.when(entity.contains("@"), mail)
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.when(valid, _address(entity, key)).otherwise(
                 _refilled(entity, permuted(digits, key))))
-            .when(entity.rlike(r"\d"), number).otherwise(_name(entity, before.rlike(FEMALE), key)))
+            .when(entity.rlike(r"\d"), number).otherwise(_surname(entity, key)))
 
 
 def _marked(docs: DataFrame) -> Column:
@@ -139,34 +175,54 @@ def _marked(docs: DataFrame) -> Column:
     return F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
 
 
-def free_key(docs: DataFrame, key: str) -> str:
-    """The key's first round under which different entities of the corpus have different surrogates."""
+def free_key(docs: DataFrame, key: str) -> tuple[str, list[str]]:
+    """The key's first round under which different entities of the corpus have different surrogates.
+
+    With it comes the one owner of each listed given name.
+    """
     found = docs.where(F.col("text").rlike(r"@|\d{4}|\d\.\d|\. \p{Lu}|\w \p{Lu}")).select(
         F.explode(_marked(docs)).alias("entity"))
-    # Mail addresses are the same in any case, and of a name the surname is drawn by itself.
-    same = F.when(F.col("entity").contains("@"), F.lower("entity")).when(
-        ~F.col("entity").rlike(r"\d"), F.element_at(F.split("entity", " "), -1)).otherwise(F.col("entity"))
-    entities = found.select(same.alias("entity")).distinct().checkpoint()
+    # Mail addresses are the same in any case, and of a name every word is drawn by itself.
+    words = F.filter(F.split("entity", " "), lambda w: w.rlike(r"^\p{Lu}[^.]"))
+    same = F.when(F.col("entity").contains("@"), F.array(F.lower("entity"))).when(
+        _is_name(F.col("entity")), words).otherwise(F.array("entity"))
+    entities = found.select(F.posexplode(same).alias("at", "entity"), F.size(same).alias("n")).select(
+        "entity", (F.col("at") < F.col("n") - 1).alias("given")).distinct().checkpoint()
     for turn in range(MOST_TRIES):
         tried = f"{key}/{turn}"
-        twice = (entities.select(surrogate(F.col("entity"), F.lit(""), tried).alias("surrogate"))
+        twice = (entities.select("entity").distinct().select(surrogate(F.col("entity"), tried).alias("surrogate"))
                  .groupBy("surrogate").count().where("count > 1"))
         if twice.isEmpty():
-            return tried
+            script = _by_script(F.col("entity"), F.lit)
+            owners = entities.where("given").groupBy(script, _slot(F.col("entity"), tried)).agg(F.min("entity").alias("owner"))
+            return tried, [row["owner"] for row in owners.collect()]  # one row for each listed name
     raise ValueError(f"surrogates collide under {MOST_TRIES} rounds of the key")
 
 
 def replace(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates, and n_entities for every document.
 
-    Whole texts are read.  A null text stays null and has no entities.  Repeated rows keep a row each; other columns
-    are ignored.
+    Whole texts are read.  A name found by its form of address is replaced wherever the document has it, also in part.
+    A null text stays null and has no entities.  Repeated rows keep a row each; other columns are ignored.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    key = free_key(own, key)
+    key, owners = free_key(own, key)
     split = own.select("doc_id", "text", computed_once(_marked(own)).alias("entities"))
+    named = F.exists("entities", _is_name)
+    split = split.select("*", computed_once(F.when(named, _people(
+        F.col("entities"), F.split("text", ENTITY, -1), key, owners))).alias("people"))
+    words = F.concat(F.lit("(?:"), F.array_join(F.array_distinct("people.word"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    mention = F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}\p{{N}}])"), words, F.lit("(?: "), words, F.lit(")*"))
+    split = split.select("doc_id", "text", "people", computed_once(F.when(F.col("people").isNull(), F.col("entities")).otherwise(
+        F.regexp_extract_all("text", mention, F.lit(0)))).alias("entities"), mention.alias("mention"))
+
     # Every stretch between entities is followed by the surrogate of the next one.
-    joined = F.array_join(F.transform(F.split("text", ENTITY, -1), lambda part, i: F.when(
-        i < F.size("entities"), F.concat(part, surrogate(F.get("entities", i), part, key))).otherwise(part)), "")
-    return split.select("doc_id", F.when(F.size("entities") > 0, joined).otherwise(F.col("text")).alias("text"),
-                        F.greatest(F.size("entities"), F.lit(0)).alias("n_entities"))
+    def joined(parts: Column, other: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.transform(parts, lambda part, i: F.when(
+            i < F.size("entities"), F.concat(part, other(F.get("entities", i)))).otherwise(part)), "")
+
+    plain = joined(F.split("text", ENTITY, -1), lambda e: surrogate(e, key))
+    renamed = joined(F.split("text", F.col("mention"), -1), lambda e: F.when(
+        _is_name(e), _renamed(e, F.col("people"))).otherwise(surrogate(e, key)))
+    text = F.when(F.col("people").isNotNull(), renamed).when(F.size("entities") > 0, plain).otherwise(F.col("text"))
+    return split.select("doc_id", text.alias("text"), F.greatest(F.size("entities"), F.lit(0)).alias("n_entities"))
