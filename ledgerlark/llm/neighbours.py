@@ -19,7 +19,9 @@ from pyspark.sql import Window as W
 LISTS = 32
 PROBED = 25  # lists that each query reads
 SAMPLE = 8192  # vectors that the lists' centres are fitted to, at most about
-PART_ROWS = 4096  # longer lists are read in parts of about this size
+PART_ROWS = 4096  # longer lists are read in parts of about this size, or up to four times that in large tables
+QUERY_ROWS = 16384  # more queries are dealt into blocks of about this size
+PAIRS = 1 << 19  # query and row pairs compared at a time, about
 BLOCK = 16  # components between two tests
 DOUBT = 2.1  # the test's width in standard errors
 
@@ -44,8 +46,9 @@ def scan(queries: np.ndarray, rows: np.ndarray, k: int, doubt: float = DOUBT) ->
     """For each turned query the rows that no test abandoned; among them are, almost surely, its k nearest."""
     size = rows.shape[1]
     first = min(len(rows), 4 * k)
-    for start in range(0, len(queries), 128):
-        own = queries[start:start + 128]
+    step = max(1, min(128, PAIRS // max(1, len(rows))))
+    for start in range(0, len(queries), step):
+        own = queries[start:start + step]
         seen = ((own[:, None] - rows[None, :first]) ** 2).sum(axis=2)
         limit = np.partition(seen, k - 1, axis=1)[:, k - 1] if first >= k else np.full(len(own), np.inf)
         limit = limit + 1e-9
@@ -66,6 +69,22 @@ def scan(queries: np.ndarray, rows: np.ndarray, k: int, doubt: float = DOUBT) ->
             yield start + i, r[cuts[i]:cuts[i + 1]]
 
 
+def tiles(asked: DataFrame, filed: DataFrame, n_asked: int, part_rows: int, query_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with part and block, so that each query meets each row of its list once and all groups are bounded.
+
+    ``n_asked`` is the number of different queries; a query asks a list once.
+    """
+    counts = filed.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
+    parts = {row["list"]: row["parts"] for row in counts.collect()}  # one row for each list
+    n_parts = F.coalesce(F.get(F.array(*[F.lit(parts.get(i, 0)) for i in range(max(parts, default=0) + 1)]), F.col("list")), F.lit(0))
+    n_blocks = max(1, -(-n_asked // query_rows))
+    filed = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    asked = asked.where(n_parts > 0).withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).withColumn(
+        "block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
+    return asked, filed
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 20, lists: int = LISTS, probed: int = PROBED) -> DataFrame:
     """query_id, rank (from 1), vec_id and score for the k nearest vectors found to each query.
 
@@ -104,13 +123,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, lists: int = LISTS, probe
 
     filed = (rows.mapInArrow(file("list", 1, longest), "vec_id long, v array<double>, list array<int>")
              .withColumn("list", F.col("list")[0]).checkpoint())
-    parts = filed.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    counts = {row["list"]: row["parts"] for row in parts.collect()}  # one row for each list
-    n_parts = F.get(F.array(*[F.lit(counts.get(i, 0)) for i in range(len(centres))]), F.col("list"))
-    filed = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts).cast("int"))
     asked = (rows.where(is_query).mapInArrow(file("lists", probed, None), "vec_id long, v array<double>, lists array<int>")
-             .select("vec_id", "v", F.explode("lists").alias("list")).where(n_parts > 0)
-             .select("*", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")))
+             .select("vec_id", "v", F.explode("lists").alias("list")))
+    part_rows = min(4 * PART_ROWS, max(PART_ROWS, most["n"] // 256))
+    asked, filed = tiles(asked, filed, rows.where(is_query).count(), part_rows, QUERY_ROWS)
 
     def search(asked: pa.Table, filed: pa.Table) -> pa.Table:
         found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
@@ -128,7 +144,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, lists: int = LISTS, probe
                 found["score"] += scores[best].tolist()
         return pa.table(found, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
-    found = asked.groupBy("list", "part").cogroup(filed.groupBy("list", "part")).applyInArrow(
+    found = asked.groupBy("list", "part", "block").cogroup(filed.groupBy("list", "part", "block")).applyInArrow(
         search, "query_id long, vec_id long, score double")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -22,6 +22,7 @@ from ledgerlark.llm.components import components
 SHINGLE_WORDS = 3
 RADIUS = 3
 TILE = 512
+BLOCK_ROWS = 1 << 16  # fingerprints of one block value that a task compares, at most about
 TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -99,15 +100,30 @@ def link_tiles(keys: np.ndarray, prints: np.ndarray, radius: int, tile: int = TI
     return root
 
 
-def _links(prints: DataFrame, radius: int) -> DataFrame:
-    """Pairs a, b of linked fingerprints, at most one for each row of each block value."""
+def file_blocks(prints: DataFrame, radius: int, most: int = BLOCK_ROWS) -> DataFrame:
+    """print and block: fingerprints within the radius share a block.
+
+    The rows of a block value with more than ``most`` are dealt into tiles, and each pair of tiles is a block.
+    """
     edges = np.linspace(0, 64, radius + 2).astype(int).tolist()
     blocks = F.array(*[
         F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << (high - low)) - 1)) * F.lit(radius + 1) + F.lit(i)
         for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))
     ])
-    filed = (prints.select("print", F.explode(blocks).alias("block"))
-             .repartition("block").sortWithinPartitions("block", F.bit_count("print")))
+    filed = prints.select("print", F.explode(blocks).alias("block"))
+    large = filed.groupBy("block").count().where(F.col("count") > most).select(
+        F.col("block").alias("large"), F.ceil(F.col("count") / most).cast("int").alias("tiles"))
+    tile = F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: F.xxhash64(
+        "block", F.least(tile, other), F.greatest(tile, other)))
+    # There are few large blocks: fewer than rows by ``most``.
+    return filed.join(F.broadcast(large), F.col("block") == F.col("large"), "left").select(
+        "print", F.explode(F.when(F.col("tiles").isNull(), F.array("block")).otherwise(pairs)).alias("block"))
+
+
+def _links(prints: DataFrame, radius: int) -> DataFrame:
+    """Pairs a, b of linked fingerprints, at most one for each row of each block."""
+    filed = file_blocks(prints, radius).repartition("block").sortWithinPartitions("block", F.bit_count("print"))
 
     def compare(keys: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
         root = link_tiles(keys, own.view(np.uint64), radius)
