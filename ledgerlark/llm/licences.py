@@ -18,7 +18,8 @@ from ledgerlark.llm.batches import text_slices, texts_of
 LEAST = 0.8
 WORD = re.compile(r"[^\W_]+")
 
-# Notices as their licences word them.
+# Notices as their licences word them.  Whole licence texts are found by the notice in their appendix, or by a passage of
+# their own if they have none.
 TEMPLATES = {
     "MIT (line)": "Released under the MIT License.",
     "MIT": (
@@ -52,6 +53,48 @@ TEMPLATES = {
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."),
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version."),
+    "LGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version."),
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version."),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software. Permission is granted to anyone to use this "
+        "software for any purpose, including commercial applications, and to alter it and redistribute it freely, "
+        "subject to the following restrictions: 1. The origin of this software must not be misrepresented; you must not "
+        "claim that you wrote the original software. If you use this software in a product, an acknowledgment in the "
+        "product documentation would be appreciated but is not required. 2. Altered source versions must be plainly "
+        "marked as such, and must not be misrepresented as being the original software. 3. This notice may not be "
+        "removed or altered from any source distribution."),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means."),
+    "CC0-1.0": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+        "rights to this software to the public domain worldwide. This software is distributed without any warranty."),
+    "CC0-1.0 (text)": (
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights "
+        "(defined below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of "
+        "authorship and/or a database (each, a \"Work\")."),
+    "LGPL-3.0 (text)": (
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+        "GNU General Public License, supplemented by the additional permissions listed below."),
     "Reserved": "All rights reserved.",
 }
 
@@ -77,6 +120,8 @@ class Scanner:
         size = own.total()
         shortest, longest = size * self.least / (2 - self.least), size * (2 - self.least) / self.least
         for i, first in enumerate(hits):
+            if len(hits) - i < shortest - 1e-9:
+                break  # so many must be in common
             left, common = dict(own), 0
             for last in hits[i:]:
                 length = last - first + 1
