@@ -12,6 +12,7 @@ from ledgerlark.llm import (
     licences,
     maintext,
     neighbours,
+    quality,
     secrets,
     simhash,
     surrogates,
@@ -97,3 +98,9 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("spark.ledgerlark.surrogateKey", "unset")
     return surrogates.replace(_table(spark, folder, "documents"), key)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line statistics of every document, and whether it is worth keeping."""
+    return quality.judge(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
