@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.llm import (
+    alignment,
     bpe,
     decontaminate,
     langid,
@@ -104,3 +105,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and line statistics of every document, and whether it is worth keeping."""
     return quality.judge(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual each document's token pairs are in the whole corpus."""
+    aligned = alignment.align(_table(spark, folder, "documents"), alignment.read_vocabularies())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.with_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
