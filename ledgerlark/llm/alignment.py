@@ -30,10 +30,11 @@ from ledgerlark.llm.bpe import Sequences, byte_characters
 from ledgerlark.session import run_folder
 
 SLICE_BYTES = 3 << 20
-KNOWN_WORDS = 400_000  # words remembered by a worker before it starts anew
-KNOWN_TOKENS = 4_000_000
+KNOWN_WORDS = 700_000  # words remembered by a worker before it starts anew
+KNOWN_TOKENS = 5_000_000
+TOGETHER = 64  # new words that are encoded in one text
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")  # both tokenizers start a new token at such a space
-WIDE_SPACE = re.compile(r"^\s|\s$| \s|\s ")
+WIDE_SPACE = re.compile(r"\s\s")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -63,18 +64,42 @@ class TokenizerPair:
         self.known: dict[str, int] = {}
         self.known_a, self.known_b, self.faithful = Sequences([]), Sequences([]), np.empty(0, bool)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each behind a space, and note whether both token rows give its bytes back."""
+    def _encode_apart(self, words: list[str]) -> tuple[Sequences, Sequences, np.ndarray]:
+        """The ids of each word behind a space, and whether both rows of tokens give its bytes back."""
         a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
         b = self.b.encode(words, num_threads=1)  # this library adds the space itself
-        same = [
-            b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == f" {w}".encode()
-            for w, x, y in zip(words, a, b, strict=True)
-        ]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.known_a.add(Sequences(a))
-        self.known_b.add(Sequences(b))
-        self.faithful = np.append(self.faithful, np.array(same, bool))
+        same = [self._joined(self.a_bytes, x) == self._joined(self.b_bytes, y) == f" {w}".encode()
+                for w, x, y in zip(words, a, b, strict=True)]
+        return Sequences(a), Sequences(b), np.array(same, bool)
+
+    def _encode_together(self, words: list[str]) -> tuple[Sequences, Sequences, np.ndarray]:
+        """The same for words without outer white space, many of them in one text, which takes half the time."""
+        texts = [" ".join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
+        a = Sequences([e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)])
+        b = Sequences(self.b.encode(texts, num_threads=1))
+        data = "".join(f" {t}" for t in texts).encode()
+        if not self._joined(self.a_bytes, a.flat.tolist()) == self._joined(self.b_bytes, b.flat.tolist()) == data:
+            return self._encode_apart(words)
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        for known, sizes in ((a, self.a_sizes), (b, self.b_sizes)):
+            ends = np.searchsorted(np.cumsum(sizes[known.flat]), word_ends) + 1
+            known.sizes = np.diff(ends, prepend=0)
+            known.starts = ends - known.sizes
+        return a, b, np.ones(len(words), bool)
+
+    @staticmethod
+    def _joined(token_bytes: list[bytes], ids: list[int]) -> bytes:
+        return b"".join(map(token_bytes.__getitem__, ids))
+
+    def _learn(self, words: set[str]) -> None:
+        plain = [w for w in words if w and w == w.strip() and "▁" not in w]
+        for own, encode in ((plain, self._encode_together), (list(words.difference(plain)), self._encode_apart)):
+            if own:
+                a, b, faithful = encode(own)
+                self.known.update(zip(own, range(len(self.known), len(self.known) + len(own)), strict=True))
+                self.known_a.add(a)
+                self.known_b.add(b)
+                self.faithful = np.append(self.faithful, faithful)
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids of both tokenizers for a space and each whole text.
@@ -84,8 +109,11 @@ class TokenizerPair:
         """
         if len(self.known) > KNOWN_WORDS or len(self.known_a.flat) > KNOWN_TOKENS:
             self._forget()
-        words = [(INNER_SPACE.split(t) if WIDE_SPACE.search(t) else t.split(" ")) if t else [] for t in texts]
-        self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
+        words = [
+            [] if not t else t.split(" ") if t == t.strip() and not WIDE_SPACE.search(t) else INNER_SPACE.split(t)
+            for t in texts
+        ]
+        self._learn(set(chain.from_iterable(words)).difference(self.known))
         sizes = np.array([len(own) for own in words], np.int64)
         which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
         owners = np.repeat(np.arange(len(texts)), sizes)
@@ -115,7 +143,8 @@ def _token_ends(ids: pa.ListArray, sizes: np.ndarray) -> pa.Table:
                      "place": pa.array(np.arange(len(flat))), "id": flat})
 
 
-def _keys(ends: pa.Table) -> np.ndarray:
+def _document_ends(ends: pa.Table) -> np.ndarray:
+    """Document and end as one number, rising from token to token."""
     return ends["document"].to_numpy() << 32 | ends["end"].to_numpy()
 
 
@@ -136,14 +165,15 @@ def align_slice(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, pa.Arr
     """The columns of ``align`` for some texts, and the table (a, b, n) of their linked id pairs."""
     a_ids, b_ids = pair.encode(texts)
     a, b = _token_ends(a_ids, pair.a_sizes), _token_ends(b_ids, pair.b_sizes)
-    common = a.select(["document", "end", "place"]).join(
-        b.select(["document", "end", "place"]), ["document", "end"], join_type="inner", right_suffix="_b", use_threads=False)
+    a_key, b_key = _document_ends(a), _document_ends(b)
+    common = pa.table({"end": a_key, "a": a["place"]}).join(
+        pa.table({"end": b_key, "b": b["place"]}), "end", join_type="inner", use_threads=False)
     a_cut, b_cut = np.zeros(len(a), bool), np.zeros(len(b), bool)
-    a_cut[common["place"].to_numpy()] = True
-    b_cut[common["place_b"].to_numpy()] = True
+    a_cut[common["a"].to_numpy()] = True
+    b_cut[common["b"].to_numpy()] = True
 
     # A link's shared bytes end where one of its tokens ends: look up the other token there.
-    a_key, b_key, b_only = _keys(a), _keys(b), np.flatnonzero(~b_cut)
+    b_only = np.flatnonzero(~b_cut)
     left = np.concatenate([np.arange(len(a)), np.searchsorted(a_key, b_key[b_only])])
     right = np.concatenate([np.searchsorted(b_key, a_key), b_only])
     links = pa.table({"document": a["document"].to_numpy()[left],
