@@ -29,9 +29,9 @@ from ledgerlark.llm.batches import text_slices, texts_of
 from ledgerlark.llm.bpe import Sequences, byte_characters
 from ledgerlark.session import run_folder
 
-SLICE_BYTES = 3 << 20
-KNOWN_WORDS = 700_000  # words remembered by a worker before it starts anew
-KNOWN_TOKENS = 5_000_000
+SLICE_BYTES = 2 << 20
+KNOWN_WORDS = 300_000  # words remembered by a worker before it starts anew
+KNOWN_TOKENS = 2_000_000
 TOGETHER = 64  # new words that are encoded in one text
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")  # both tokenizers start a new token at such a space
 WIDE_SPACE = re.compile(r"\s\s")
