@@ -66,8 +66,8 @@ def _fold_entries(window_ms: int):
     return fold
 
 
-def _scan_partitions(window_ms: int, limit: int):
-    """Sequential rule over every chunk of a partition, rows sorted by (key, partition, chunk, offset).
+def scan_chunks(window_ms: int, limit: int):
+    """Sequential rule over every chunk of a Spark partition, rows sorted by (key, partition, chunk, offset).
 
     A chunk's first row carries its entry history (``entry``, null when the
     chunk starts with an empty history).  Chunks may span Arrow batches, so
@@ -149,4 +149,4 @@ def velocity_flags(keyed: DataFrame, window_ms: int = DEFAULT_WINDOW_MS, limit:
         T.StructField("history_size", T.IntegerType()),
         T.StructField("fires", T.BooleanType()),
     ])
-    return with_entry.mapInPandas(_scan_partitions(window_ms, limit), out_schema)
+    return with_entry.mapInPandas(scan_chunks(window_ms, limit), out_schema)

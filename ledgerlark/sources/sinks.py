@@ -1,8 +1,7 @@
 """Idempotent batch sinks.
 
-Each batch writes one ``batch_id=<n>`` partition with dynamic partition
-overwrite, so rerunning a batch replaces exactly its own rows and a reader
-never sees a half-written batch.  Tables keyed by a record position can be
+Each batch writes a folder ``batch_id=<n>`` of its own, so rerunning a batch
+replaces exactly its own rows, even if it now has none.  Tables keyed by a record position can be
 read with ``read_keyed`` to collapse a record delivered again in a later
 batch.
 """
@@ -10,15 +9,12 @@ batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write (or rewrite) the rows of one batch under ``<path>/batch_id=<batch_id>``."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
 def has_table(spark: SparkSession, path: str) -> bool:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlark.operators import changelog
 from ledgerlark.operators import deadletters as dl
@@ -14,81 +15,74 @@ from ledgerlark.plans.notifier import ingest_batch
 from ledgerlark.sources import records
 from ledgerlark.sources.sinks import complete_versions, write_batch
 from ledgerlark.sources.tables import ALERTS_TOPIC, TRANSACTIONS_DLQ
-from ledgerlark.streaming.source import envelope_stream, run_to_end
-from ledgerlark.streaming.velocity import velocity_stream_flags
+from ledgerlark.streaming import velocity
+from ledgerlark.streaming.source import envelope_stream
 
 
-def start_detector_alerts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          threshold=rules.DEFAULT_THRESHOLD, window_ms: int = 60_000, limit: int = 5,
-                          files_per_batch: int = 1):
-    """Alerts stream: amount alerts and stateful velocity alerts, keyed sink records per batch.
+def _velocity_alerts(batch: DataFrame, transactions: DataFrame, window_ms: int, limit: int,
+                     chunk_span: int) -> DataFrame:
+    """Velocity alerts of one micro-batch of ``velocity.with_entries``."""
+    starts = batch.where("start is not null").select("start.*")
+    flags = velocity.fired(rules.keyed_transactions(transactions), starts, window_ms, limit, chunk_span)
+    return rules.velocity_alerts_from_flags(flags, window_ms, limit)
 
-    Each micro-batch writes its alert records as its own partition of
-    ``<out_dir>/alerts``; a batch rerun after a restart rewrites the same
-    partition.  An alert is identified by its source position and rule.
-    """
-    decoded = records.decode_transactions(envelope_stream(spark, source, files_per_batch))
-    amount = rules.amount_alerts(decoded, threshold)
-    fired = velocity_stream_flags(rules.keyed_transactions(decoded), window_ms, limit)
-    velocity = rules.velocity_alerts_from_flags(fired, window_ms, limit)
-    alerts = amount.unionByName(velocity)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rules.alert_records(batch, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
-
-    return (alerts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
 
+def start_detector(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                   threshold=rules.DEFAULT_THRESHOLD, window_ms: int = 60_000, limit: int = 5,
+                   chunk_span: int = velocity.CHUNK_SPAN, failed_at: dt.datetime = dl.DEFAULT_CLOCK,
+                   write=write_batch) -> StreamingQuery:
+    """The detector: dead letters, amount alerts and stateful velocity alerts of every micro-batch.
 
-def start_detector_dead_letters(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                                failed_at: dt.datetime = dl.DEFAULT_CLOCK, files_per_batch: int = 1):
-    """Dead-letter stream: undecodable records and null values, diverted while the stream goes on.
-
-    A failed dead-letter write raises inside the batch and stops the query.
+    Undecodable records and null values are diverted to ``<out_dir>/dead_letters`` while the stream goes on.  They are
+    written first: if that fails, the query stops before any alert of this or a later batch is written.  Alerts go to
+    ``<out_dir>/alerts``.  A batch rerun after a restart replaces what it had written.
     """
-    decoded = records.decode_transactions(envelope_stream(spark, source, files_per_batch))
-    bad = decoded.filter(~F.col("ok"))
+    decoded = records.decode_transactions(envelope_stream(spark, source))
+    stream = velocity.with_entries(decoded, rules.keyed_transactions(decoded), window_ms, limit, chunk_span)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        distinct = records.distinct_records(batch)
-        letters = (dl.dead_letters(dl.undecodable(distinct), "fraud-detector", failed_at)
-                   .unionByName(dl.dead_letters(dl.null_values(distinct), "fraud-detector", failed_at)))
-        write_batch(dl.letter_records(letters, TRANSACTIONS_DLQ), f"{out_dir}/dead_letters", batch_id)
+        batch.persist()
+        transactions = batch.where("record is not null").select("record.*")
+        bad = records.distinct_records(transactions.where("not ok"))
+        letters = (dl.dead_letters(dl.undecodable(bad), "fraud-detector", failed_at)
+                   .unionByName(dl.dead_letters(dl.null_values(bad), "fraud-detector", failed_at)))
+        write(dl.letter_records(letters, TRANSACTIONS_DLQ), f"{out_dir}/dead_letters", batch_id)
+        alerts = rules.amount_alerts(transactions, threshold).unionByName(
+            _velocity_alerts(batch, transactions, window_ms, limit, chunk_span))
+        write(rules.alert_records(alerts, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
+        batch.unpersist()
 
-    return (bad.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def run_detector_stream(spark: SparkSession, source: str, out_dir: str) -> None:
-    """Run both detector streams until the source folder is drained."""
-    run_to_end(start_detector_alerts(spark, source, out_dir, f"{out_dir}/_checkpoints/alerts"))
-    run_to_end(start_detector_dead_letters(spark, source, out_dir, f"{out_dir}/_checkpoints/dead_letters"))
-
-
 def start_velocity_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          window_ms: int = 60_000, limit: int = 5, files_per_batch: int = 1):
+                          window_ms: int = 60_000, limit: int = 5,
+                          chunk_span: int = velocity.CHUNK_SPAN) -> StreamingQuery:
     """Velocity alerts alone, as a stateful stream."""
-    decoded = records.decode_transactions(envelope_stream(spark, source, files_per_batch))
-    fired = velocity_stream_flags(rules.keyed_transactions(decoded), window_ms, limit)
-    alerts = rules.velocity_alerts_from_flags(fired, window_ms, limit)
+    decoded = records.decode_transactions(envelope_stream(spark, source)).where("ok")
+    stream = velocity.with_entries(decoded, rules.keyed_transactions(decoded), window_ms, limit, chunk_span)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rules.alert_records(batch, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
+        batch.persist()
+        transactions = batch.where("record is not null").select("record.*")
+        write_batch(rules.alert_records(_velocity_alerts(batch, transactions, window_ms, limit, chunk_span),
+                                        ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
+        batch.unpersist()
 
-    return (alerts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def start_notifier(spark: SparkSession, source: str, markers: DataFrame, accounts: DataFrame, out_dir: str,
-                   checkpoint: str, group: str = "notifier", clock: dt.datetime | None = None,
-                   files_per_batch: int = 1):
+                   checkpoint: str, group: str = "notifier", clock: dt.datetime | None = None) -> StreamingQuery:
     """Notifier stream: every micro-batch runs the ingestion batch with its own batch id.
 
     The checkpoint replaces the consumer acknowledgement: a batch that did not
     commit is rerun with the same id, and its ledger partition is rewritten
     rather than seen as duplicates.
     """
-    stream = envelope_stream(spark, source, files_per_batch)
+    stream = envelope_stream(spark, source)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, markers, accounts, out_dir, batch_id, group, clock)

@@ -36,7 +36,7 @@ def fraud_detector_stream(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     out = run_folder(spark, "detector-stream")
     _in_two_releases(read_table(spark, folder, "txn_log"), f"{out}/source",
-                     lambda: jobs.run_detector_stream(spark, f"{out}/source", out))
+                     lambda: run_to_end(jobs.start_detector(spark, f"{out}/source", out, f"{out}/_checkpoints/detector")))
     return read_alert_sink(spark, f"{out}/alerts")
 
 

@@ -10,8 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlark.sources.records import ENVELOPE_SCHEMA
 
 
+SLICE_PIECES = 8  # of each topic partition's part of a slice, written and read by tasks of their own
+
+
 def stage_log_slices(log: DataFrame, path: str, slices: int, first: int = 0, count: int | None = None) -> None:
-    """Write a topic log as numbered slice files, each one micro-batch of the stream.
+    """Write a topic log as numbered slices of several files.
 
     Records are cut into ``slices`` slices by offset range within their
     partition, so each partition is streamed in offset order.  Slices
@@ -22,21 +25,23 @@ def stage_log_slices(log: DataFrame, path: str, slices: int, first: int = 0, cou
     share = (F.col("offset") - F.col("lo")) / (F.col("hi") - F.col("lo") + F.lit(1))
     sliced = (log.join(bounds, ["topic", "partition"])
               .withColumn("slice", F.floor(share * F.lit(slices)).cast("int"))
+              .withColumn("piece", F.floor(share * F.lit(slices * SLICE_PIECES)).cast("int"))
               .drop("lo", "hi"))
     last = slices if count is None else first + count
     (sliced.filter((F.col("slice") >= F.lit(first)) & (F.col("slice") < F.lit(last)))
-     .repartition("slice").sortWithinPartitions("topic", "partition", "offset")
+     .repartition("slice", "topic", "partition", "piece").sortWithinPartitions("slice", "topic", "partition", "offset")
+     .drop("piece")
      .write.mode("append").partitionBy("slice").parquet(path))
 
 
-def envelope_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Envelope records of a folder read as a stream, oldest files first."""
+def envelope_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Envelope records of a folder read as a stream.
+
+    All files that a trigger finds make one micro-batch, read by many tasks.  What is added to the folder at once should
+    go on from the offsets before it; each file holds its records in offset order.
+    """
     schema = T.StructType(list(ENVELOPE_SCHEMA.fields) + [T.StructField("slice", T.IntegerType())])
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .parquet(path)
-            .drop("slice"))
+    return spark.readStream.schema(schema).parquet(path).drop("slice")
 
 
 def run_to_end(query: StreamingQuery) -> None:

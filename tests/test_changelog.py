@@ -59,7 +59,7 @@ def test_lower_median_is_exact(spark):
     values = random.Random(3).sample(range(10_000_000), 5001)
     df = spark.createDataFrame([(v,) for v in values + values[:100]], "position bigint")
     expected = sorted(values)[(len(values) - 1) // 2]
-    assert changelog.lower_median(df, "position", small=50, buckets=10) == expected
+    assert changelog.lower_median(df, "position", ranges=10) == expected
     assert changelog.lower_median(df.filter(F.col("position") < 0), "position") is None
 
 
