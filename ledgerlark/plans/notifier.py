@@ -13,6 +13,7 @@ from ledgerlark.operators.topology import topic_totals as _topic_totals
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources import records
 from ledgerlark.sources.sinks import read_keyed, read_sink, write_batch
+from ledgerlark.sources.store import KeyedStore
 from ledgerlark.sources.tables import ALERTS_DLQ, ALERTS_TOPIC, NOTIFICATIONS_TOPIC, TRANSACTIONS_TOPIC, read_table
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_ts", "key", "value", "ok", "alert_id", "txn_id",
@@ -139,13 +140,25 @@ LEDGER_SCHEMA = ("consumer_group string, alert_id string, topic string, partitio
 REJECT_SCHEMA = "alert_id string, account_id string, partition int, offset bigint, batch_id bigint"
 
 
-def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_dir: str, batch_id: int,
+MARKER_SCHEMA = "event_id string, marked_in bigint"
+
+
+def marker_index(spark: SparkSession, path: str, markers: DataFrame, group: str, **sizes: int) -> KeyedStore:
+    """The group's idempotency markers as a table that is looked up by alert id, first filled from ``markers``."""
+    index = KeyedStore(spark, path, MARKER_SCHEMA, "event_id", "marked_in", **sizes)
+    if not index.exists():
+        index.fill(markers.filter(F.col("consumer_group") == F.lit(group))
+                   .withColumn("marked_in", F.lit(-1).cast("bigint")))
+    return index
+
+
+def ingest_batch(batch: DataFrame, markers: DataFrame | KeyedStore, accounts: DataFrame, out_dir: str, batch_id: int,
                  group: str = ingest.DEFAULT_GROUP, clock: dt.datetime | None = None) -> DataFrame:
     """One notifier batch: ingest alert deliveries once each, with all effects written per batch.
 
-    ``batch`` is alert-log envelope rows.  Markers are the static markers plus
-    those in the ledger from other batches; the batch's own ledger rows are
-    left out, so a rerun does not see its own rows as duplicates.  Effects:
+    ``batch`` is alert-log envelope rows.  ``markers`` is a table, to which those in the ledger from other batches are
+    added, or a marker index, which looks up the batch's alerts only and is kept up to date.  The batch's own markers
+    are left out, so a rerun does not see its own rows as duplicates.  Effects:
 
     - ``ledger``: one row per ingested alert holding its marker, stored alert
       and notification, written in one partition write (all or nothing);
@@ -162,10 +175,13 @@ def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_
     decoded = records.distinct_records(records.decode_alerts(batch)).persist()
     try:
         ledger_path = f"{out_dir}/ledger"
-        earlier = (read_sink(spark, ledger_path, LEDGER_SCHEMA)
-                   .filter(F.col("batch_id") != F.lit(batch_id))
-                   .select("consumer_group", F.col("alert_id").alias("event_id")))
-        all_markers = markers.select("consumer_group", "event_id").unionByName(earlier)
+        if isinstance(markers, KeyedStore):
+            ids = decoded.filter("ok").select(F.col("alert_id").alias("event_id"))
+            all_markers = markers.lookup(ids, before=batch_id).withColumn("consumer_group", F.lit(group))
+        else:
+            earlier = read_sink(spark, ledger_path, LEDGER_SCHEMA).filter(F.col("batch_id") != F.lit(batch_id))
+            all_markers = markers.select("consumer_group", "event_id").unionByName(
+                earlier.select("consumer_group", F.col("alert_id").alias("event_id")))
         outcomes = ingest.ingest_outcomes(ingest.deliveries(decoded), all_markers, accounts, group).persist()
         notes = ingest.notification_rows(outcomes, clock, "partition", "offset")
         ingested = outcomes.filter(F.col("outcome") == F.lit(ingest.INGESTED))
@@ -175,6 +191,9 @@ def ingest_batch(batch: DataFrame, markers: DataFrame, accounts: DataFrame, out_
             F.lit(clock).cast("timestamp").alias("processed_at"), "txn_id", "account_id", "rule_name", "severity",
             "detected_at", "details", "notification_id", "customer_id", "channel", "status", "created_at")
         write_batch(ledger, ledger_path, batch_id)
+        if isinstance(markers, KeyedStore):
+            markers.merge(read_sink(spark, ledger_path, LEDGER_SCHEMA).filter(F.col("batch_id") == F.lit(batch_id))
+                          .select(F.col("alert_id").alias("event_id"), F.col("batch_id").alias("marked_in")), batch_id)
         write_batch(ingest.notification_records(notes, NOTIFICATIONS_TOPIC), f"{out_dir}/events", batch_id)
         first = F.min(F.struct("partition", "offset", "account_id")).alias("f")
         known = (read_sink(spark, f"{out_dir}/rejects", REJECT_SCHEMA).filter(F.col("batch_id") != F.lit(batch_id)))

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlark.operators import changelog
 from ledgerlark.operators import deadletters as dl
 from ledgerlark.operators import rules
-from ledgerlark.plans.notifier import ingest_batch
+from ledgerlark.plans.notifier import ingest_batch, marker_index
 from ledgerlark.sources import records
-from ledgerlark.sources.sinks import complete_versions, write_batch
+from ledgerlark.sources.sinks import write_batch
+from ledgerlark.sources.store import KeyedStore
 from ledgerlark.sources.tables import ALERTS_TOPIC, TRANSACTIONS_DLQ
 from ledgerlark.streaming import velocity
 from ledgerlark.streaming.source import envelope_stream
@@ -78,14 +79,17 @@ def start_notifier(spark: SparkSession, source: str, markers: DataFrame, account
                    checkpoint: str, group: str = "notifier", clock: dt.datetime | None = None) -> StreamingQuery:
     """Notifier stream: every micro-batch runs the ingestion batch with its own batch id.
 
+    Markers are kept in an index at ``<out_dir>/markers``, so a batch reads only those that its alerts may have.
+
     The checkpoint replaces the consumer acknowledgement: a batch that did not
     commit is rerun with the same id, and its ledger partition is rewritten
     rather than seen as duplicates.
     """
     stream = envelope_stream(spark, source)
+    index = marker_index(spark, f"{out_dir}/markers", markers, group)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, markers, accounts, out_dir, batch_id, group, clock)
+        ingest_batch(batch, index, accounts, out_dir, batch_id, group, clock)
 
     return (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -98,58 +102,44 @@ CHANGE_SCHEMA = ("position bigint, op string, "
                  "updated_at:timestamp>, ts timestamp")
 
 
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert and delete a batch of change events into the state table.
+STATE_SCHEMA = ("account_id string, position bigint, deleted boolean, customer_id string, balance decimal(14,2), "
+                "status string, updated_at timestamp")
+
+
+def account_store(spark: SparkSession, path: str, snapshot: DataFrame, **sizes: int) -> KeyedStore:
+    """The accounts table at ``path``, first filled from the snapshot: every account live and older than any change.
 
-    The state table has one row per account with the position of its last
-    applied event and a ``deleted`` flag (a delete is kept as a tombstone so
-    that an older event arriving later cannot bring the account back).  An
-    event applies only if its position is higher than the account's.
+    It has one row per account with the position of the last event applied.  A delete stays as a row with a ``deleted``
+    flag, so that an older event arriving later can't bring the account back.
     """
-    events = changelog.latest_changes(changelog.change_events(changes)).select(
-        "account_id", "position", (F.col("op") == F.lit("d")).alias("deleted"),
-        "after.customer_id", "after.balance", "after.status", "after.updated_at")
-    both = current.unionByName(events)
-    newest = F.max_by(F.struct("position", "deleted", "customer_id", "balance", "status", "updated_at"),
-                      F.col("position"))
-    return both.groupBy("account_id").agg(newest.alias("s")).select("account_id", "s.*")
+    store = KeyedStore(spark, path, STATE_SCHEMA, "account_id", "position", **sizes)
+    if not store.exists():
+        store.fill(snapshot.withColumn("position", F.lit(-(1 << 63)).cast("bigint"))
+                   .withColumn("deleted", F.lit(False)))
+    return store
 
 
-def initial_state(snapshot: DataFrame) -> DataFrame:
-    """State table from a snapshot: every account live, older than any change."""
-    return snapshot.select("account_id", F.lit(-(1 << 63)).cast("bigint").alias("position"),
-                           F.lit(False).alias("deleted"), "customer_id", "balance", "status", "updated_at")
+def changed_accounts(changes: DataFrame) -> DataFrame:
+    """The state that a batch of change events leaves each of its accounts in."""
+    return changelog.latest_changes(changelog.change_events(changes)).select(
+        "account_id", "position", (F.col("op") == F.lit("d")).alias("deleted"),
+        "after.customer_id", "after.balance", "after.status", "after.updated_at")
 
 
 def start_account_sync(spark: SparkSession, source: str, snapshot: DataFrame, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 1):
-    """Change-capture stream: each micro-batch merges its events into a new version of the state table.
-
-    Version ``n`` is written to ``<out_dir>/state/v=<n>`` from version
-    ``n - 1`` (or the snapshot); a rerun batch rewrites its own version.
-    """
+                       files_per_batch: int = 1) -> StreamingQuery:
+    """Change-capture stream: each micro-batch merges its events into the accounts table at ``<out_dir>/accounts``."""
     stream = (spark.readStream.schema(CHANGE_SCHEMA + ", slice int").option("maxFilesPerTrigger", files_per_batch)
               .parquet(source).drop("slice"))
+    store = account_store(spark, f"{out_dir}/accounts", snapshot)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current = latest_state(spark, out_dir, before=batch_id)
-        if current is None:
-            current = initial_state(snapshot)
-        merged = merge_changes(current.drop("version"), batch)
-        merged.write.mode("overwrite").parquet(f"{out_dir}/state/v={batch_id}")
+        store.merge(changed_accounts(batch), batch_id)
 
     return (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def latest_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed state version (below ``before`` when given)."""
-    versions = [v for v in complete_versions(spark, f"{out_dir}/state") if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{out_dir}/state/v={versions[-1]}")
-
-
 def current_accounts(state: DataFrame) -> DataFrame:
     """Live accounts of a state table."""
     return state.filter(~F.col("deleted")).select(*changelog.ACCOUNT_COLUMNS)

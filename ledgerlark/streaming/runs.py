@@ -84,5 +84,4 @@ def account_cdc_stream(spark: SparkSession, folder: str) -> DataFrame:
     run()
     release(half, SLICES)
     run()
-    state = jobs.latest_state(spark, out)
-    return jobs.current_accounts(state if state is not None else jobs.initial_state(snapshot))
+    return jobs.current_accounts(jobs.account_store(spark, f"{out}/accounts", snapshot).read())

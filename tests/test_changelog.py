@@ -46,11 +46,12 @@ def test_compaction_keeps_latest_event(spark):
     assert out == {"a": ("u", 8), "n": ("c", 9), "b": ("d", 6)}
 
 
-def test_merge_in_any_order_equals_batch(spark):
-    state = jobs.initial_state(snapshot(spark))
-    for part in ([EVENTS[3], EVENTS[0]], [EVENTS[2], EVENTS[1], EVENTS[6]], [EVENTS[4], EVENTS[5], EVENTS[0]]):
-        state = jobs.merge_changes(state, changes(spark, part))
-    got = {r["account_id"]: r["status"] for r in jobs.current_accounts(state).collect()}
+def test_merge_in_any_order_equals_batch(spark, tmp_path):
+    store = jobs.account_store(spark, str(tmp_path), snapshot(spark), buckets=2, turns=2)
+    parts = [EVENTS[3], EVENTS[0]], [EVENTS[2], EVENTS[1], EVENTS[6]], [EVENTS[4], EVENTS[5], EVENTS[0]]
+    for batch_id, part in enumerate(parts):
+        store.merge(jobs.changed_accounts(changes(spark, part)), batch_id)
+    got = {r["account_id"]: r["status"] for r in jobs.current_accounts(store.read()).collect()}
     assert got == {"a": None, "n": "CLOSED"}
 
 
