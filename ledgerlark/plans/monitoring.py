@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,12 @@ PAYMENT_JOBS = "txn-producer|fraud-detector|notifier"
 PSEUDO_FILESYSTEMS = "tmpfs|overlay|shm|squashfs"
 
 
+@dataclass(frozen=True)
 class Samples:
-    """The samples table with its evaluation grid (computed once)."""
+    """Samples with the grid of instants to evaluate them at."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        ensure_utc(spark)
-        self.df = read_table(spark, folder, "metric_samples")
-        self.grid = metrics.evaluation_grid(self.df)
+    df: DataFrame
+    grid: metrics.Grid | None
 
     def instant(self, metric, matchers=None) -> DataFrame:
         return metrics.instant_values(metrics.select_series(self.df, metric, matchers), self.grid)
@@ -35,29 +36,35 @@ class Samples:
         return metrics.counter_rate(metrics.select_series(self.df, metric, matchers), self.grid, range_s)
 
 
+def _samples(spark: SparkSession, folder: str) -> Samples:
+    ensure_utc(spark)
+    df = read_table(spark, folder, "metric_samples")
+    return Samples(df, metrics.evaluation_grid(df))
+
+
 def instant_values(spark: SparkSession, folder: str) -> DataFrame:
     """Latest sample of every series at each 15-second instant, within five minutes."""
-    return Samples(spark, folder).instant(None).select("ts", "series", "metric", "labels", "value")
+    return _samples(spark, folder).instant(None).select("ts", "series", "metric", "labels", "value")
 
 
 def select_series(spark: SparkSession, folder: str, metric: str = "kafka_consumer_fetch_manager_records_lag_max",
                   matchers=(("job", "=~", "notifier|fraud-detector"),)) -> DataFrame:
     """Samples of a metric matching label matchers."""
-    s = Samples(spark, folder)
+    s = _samples(spark, folder)
     return metrics.select_series(s.df, metric, list(matchers)).select("metric", "series", "ts", "value")
 
 
 def counter_rate(spark: SparkSession, folder: str, metric: str = "http_server_requests_seconds_count",
                  range_s: int = 60) -> DataFrame:
     """Per-second counter rate over a trailing range at each instant."""
-    return Samples(spark, folder).rate(metric, range_s).select("ts", "series", "rate")
+    return _samples(spark, folder).rate(metric, range_s).select("ts", "series", "rate")
 
 
 def aggregate_series(spark: SparkSession, folder: str,
                      metric: str = "kafka_topic_partition_under_replicated_partition", matchers=None,
                      fn: str = "sum", by=(), scale: float = 1.0) -> DataFrame:
     """Sum or maximum across series at each instant, grouped by labels, times a constant."""
-    s = Samples(spark, folder)
+    s = _samples(spark, folder)
     return metrics.aggregate_series(s.instant(metric, matchers), fn, list(by), scale).select("ts", "group", "value")
 
 
@@ -67,26 +74,26 @@ def _lag_by_group(s: Samples) -> DataFrame:
 
 def consumer_lag_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Consumer lag summed by consumer group at each instant."""
-    return _lag_by_group(Samples(spark, folder)).select("ts", "consumergroup", F.col("value").alias("lag"))
+    return _lag_by_group(_samples(spark, folder)).select("ts", "consumergroup", F.col("value").alias("lag"))
 
 
 def max_lag_by_group_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Largest partition lag per consumer group and topic at each instant."""
-    s = Samples(spark, folder)
+    s = _samples(spark, folder)
     return (metrics.aggregate_series(s.instant("kafka_consumergroup_lag"), "max", ["consumergroup", "topic"])
             .select("ts", "consumergroup", "topic", F.col("value").alias("max_lag")))
 
 
 def produce_rate_by_topic(spark: SparkSession, folder: str, scale: float = 1.0) -> DataFrame:
     """Messages produced per second by topic, from current-offset counters."""
-    rates = Samples(spark, folder).rate("kafka_topic_partition_current_offset", 60)
+    rates = _samples(spark, folder).rate("kafka_topic_partition_current_offset", 60)
     return (metrics.aggregate_series(rates, "sum", ["topic"], scale, value_col="rate")
             .select("ts", "topic", F.col("value").alias("rate")))
 
 
 def producer_send_rates(spark: SparkSession, folder: str, scale: float = 1.0) -> DataFrame:
     """Producer sent, failed and HTTP request rates per series, per second."""
-    s = Samples(spark, folder)
+    s = _samples(spark, folder)
     sent = s.rate(["bank_transactions_sent_total", "bank_transactions_failed_total"], 60)
     http = s.rate("http_server_requests_seconds_count", 60, [("job", "=~", PAYMENT_JOBS)])
     return sent.unionByName(http).select("ts", "metric", "series", (F.col("rate") * F.lit(scale)).alias("rate"))
@@ -94,21 +101,21 @@ def producer_send_rates(spark: SparkSession, folder: str, scale: float = 1.0) ->
 
 def http_latency_p99(spark: SparkSession, folder: str) -> DataFrame:
     """p99 HTTP latency per job from five-minute rates of cumulative buckets."""
-    rates = Samples(spark, folder).rate("http_server_requests_seconds_bucket", 300, [("job", "=~", PAYMENT_JOBS)])
+    rates = _samples(spark, folder).rate("http_server_requests_seconds_bucket", 300, [("job", "=~", PAYMENT_JOBS)])
     by_le = metrics.aggregate_series(rates, "sum", ["job", "le"], value_col="rate")
     return metrics.histogram_quantile(by_le, 0.99, ["job"]).select("ts", "job", F.col("value").alias("p99_seconds"))
 
 
 def jvm_heap_by_job(spark: SparkSession, folder: str) -> DataFrame:
     """JVM heap bytes in use, summed per job at each instant."""
-    s = Samples(spark, folder)
+    s = _samples(spark, folder)
     return (metrics.aggregate_series(s.instant("jvm_memory_used_bytes", [("area", "=", "heap")]), "sum", ["job"])
             .select("ts", "job", F.col("value").alias("heap_bytes")))
 
 
 def cpu_usage_percent(spark: SparkSession, folder: str) -> DataFrame:
     """Process CPU usage of the payment services as a percentage, per series."""
-    s = Samples(spark, folder)
+    s = _samples(spark, folder)
     return s.instant("process_cpu_usage", [("job", "=~", PAYMENT_JOBS)]).select(
         "ts", "series", F.try_element_at("labels", F.lit("job")).alias("job"),
         (F.col("value") * F.lit(100.0)).alias("percent"))
@@ -126,7 +133,7 @@ def _disk_usage(s: Samples) -> DataFrame:
 
 def disk_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Root filesystem usage fraction at each instant, pseudo filesystems left out."""
-    return _disk_usage(Samples(spark, folder))
+    return _disk_usage(_samples(spark, folder))
 
 
 def _dlq_backlog(s: Samples) -> DataFrame:
@@ -139,7 +146,7 @@ def _dlq_backlog(s: Samples) -> DataFrame:
 
 def dlq_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Dead-letter backlog per DLQ topic: current minus oldest offset, summed over partitions."""
-    return _dlq_backlog(Samples(spark, folder))
+    return _dlq_backlog(_samples(spark, folder))
 
 
 GAUGE_PANELS = [
@@ -153,7 +160,7 @@ GAUGE_PANELS = [
 
 def dashboard_gauges(spark: SparkSession, folder: str) -> DataFrame:
     """Values of the plain gauge panels at the last evaluation instant."""
-    s = Samples(spark, folder)
+    s = _samples(spark, folder)
     if s.grid is None:
         return spark.createDataFrame([], "panel string, series string, ts timestamp, value double")
     last = F.timestamp_micros(F.lit(s.grid.last_us))
@@ -180,7 +187,7 @@ BROKER_COUNT_RULE = Rule("KafkaBrokerCountBelowExpected", "<", 3, 60, "critical"
 def alert_states(spark: SparkSession, folder: str, rule: Rule = BROKER_COUNT_RULE,
                  metric: str = "kafka_brokers", matchers=None) -> DataFrame:
     """Pending and firing states of one rule over a metric's series."""
-    vector = Samples(spark, folder).instant(metric, matchers).select("series", "ts", "value")
+    vector = _samples(spark, folder).instant(metric, matchers).select("series", "ts", "value")
     return alerting.alert_states(vector, rule)
 
 
@@ -215,13 +222,14 @@ def rule_vectors(s: Samples) -> list[tuple[Rule, DataFrame]]:
     ]
 
 
+def metric_rule_states(s: Samples) -> DataFrame:
+    """States of the metric rules over the samples' grid."""
+    return reduce(DataFrame.unionByName, [alerting.alert_states(vector, rule) for rule, vector in rule_vectors(s)])
+
+
 def evaluate_rules(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """States of all alert rules: the metric rules over time and the certificate rules at ``as_of``."""
-    s = Samples(spark, folder)
-    out = None
-    for rule, vector in rule_vectors(s):
-        states = alerting.alert_states(vector, rule)
-        out = states if out is None else out.unionByName(states)
+    out = metric_rule_states(_samples(spark, folder))
     certs = alerting.cert_alert_states(alerting.cert_expiry(read_table(spark, folder, "certificates"), as_of), as_of)
     return out.unionByName(certs).select(*alerting.STATE_COLUMNS)
 

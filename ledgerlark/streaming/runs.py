@@ -16,7 +16,7 @@ from ledgerlark.plans.notifier import OUTCOME_COLUMNS, OUTCOME_SCHEMA
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources.sinks import read_keyed
 from ledgerlark.sources.tables import read_table
-from ledgerlark.streaming import jobs
+from ledgerlark.streaming import alerts, jobs
 from ledgerlark.streaming.source import run_to_end, stage_log_slices
 
 SLICES = 6
@@ -85,3 +85,15 @@ def account_cdc_stream(spark: SparkSession, folder: str) -> DataFrame:
     release(half, SLICES)
     run()
     return jobs.current_accounts(jobs.account_store(spark, f"{out}/accounts", snapshot).read())
+
+
+def alert_lifecycle_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """When each alert became pending, fired and ended, from a stream of samples released in order of time."""
+    ensure_utc(spark)
+    out = run_folder(spark, "alert-stream")
+    samples = read_table(spark, folder, "metric_samples")
+    half = samples.agg(F.timestamp_micros(F.expr("(min(unix_micros(ts)) + max(unix_micros(ts))) div 2"))).first()[0]
+    for part in (samples.where(F.col("ts") < F.lit(half)), samples.where(F.col("ts") >= F.lit(half))):
+        part.write.mode("append").parquet(f"{out}/source")
+        run_to_end(alerts.start_alerting(spark, f"{out}/source", out, f"{out}/_checkpoints/alerts"))
+    return alerts.lifecycles(spark, out)
