@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 MAX_ERROR_CHARS = 512
 
 
-def strict_json(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
+JSON_END = "~end~"
 
-    The parser ignores what follows a value, so the text is read as the first of two array elements.
+
+def json_before_end(text: Column) -> Column:
+    """The text parsed as the first element of an array that ends with a mark; null if that is no JSON.
+
+    The parser ignores what follows a value, so only the mark's place tells whether the text is exactly one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{JSON_END}"]')))
+
+
+def only_json(parsed: Column) -> Column:
+    """The one value of a text parsed by ``json_before_end``, else null.
+
+    Keep the parsed text in a projection of its own: it is read three times here.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
-    whole = (F.try_variant_get(both, "$[1]", "string") == "~end~") & F.try_variant_get(both, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    whole = ((F.try_variant_get(parsed, "$[1]", "string") == JSON_END)
+             & F.try_variant_get(parsed, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def valid_text(data: Column) -> Column:

@@ -86,6 +86,16 @@ def letter_records(letters: DataFrame, topic: str) -> DataFrame:
                          parse_utc_seconds(F.col("failed_at")), F.col("key"), F.col("value"), F.col("headers"))
 
 
+def read_letters(records: DataFrame) -> DataFrame:
+    """Dead letters read back from the records that ``letter_records`` made."""
+    def text(name: str) -> Column:
+        return last_header_text(F.col("headers"), name)
+
+    cells = [text(DLQ_HEADERS[0]), text(DLQ_HEADERS[1]).cast("int"), text(DLQ_HEADERS[2]).cast("bigint"), F.col("key"),
+             F.col("value"), *[text(name) for name in DLQ_HEADERS[3:]]]
+    return records.select(*[cell.alias(name) for cell, name in zip(cells, DEAD_LETTER_COLUMNS, strict=True)])
+
+
 def undecodable(decoded: DataFrame) -> DataFrame:
     """Records whose value is present but does not decode."""
     return decoded.filter(~F.col("ok") & F.col("value").isNotNull())

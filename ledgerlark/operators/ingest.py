@@ -96,12 +96,6 @@ def notification_rows(outcomes: DataFrame, created_at: dt.datetime | None = None
                     created.alias("created_at"), *carried))
 
 
-def notification_events(rows: DataFrame, topic: str) -> DataFrame:
-    """Outgoing notification events keyed by customer id; no status field."""
-    return rows.select(F.lit(topic).alias("topic"), F.col("customer_id").alias("key"), "notification_id",
-                       "customer_id", "alert_id", "channel", "created_at")
-
-
 def notification_records(rows: DataFrame, topic: str) -> DataFrame:
     """Notifications as records of their topic, keyed by customer id.
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlark.functions.text import strict_json
+from ledgerlark.functions.text import json_before_end, only_json
 from ledgerlark.operators.topk import top_k_per_group
 
 PAYMENT_SERVICES = ["txn-producer", "fraud-detector", "notifier"]
@@ -44,7 +44,8 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     ``timestamp`` field; a missing or invalid timestamp, and every plain
     line, keeps the ingest time.
     """
-    lines = lines.dropDuplicates().select("*", strict_json(F.col("line")).alias("parsed"))
+    lines = (lines.dropDuplicates().withColumn("whole", json_before_end(F.col("line")))
+             .withColumn("parsed", only_json(F.col("whole"))).drop("whole"))
     v = F.col("parsed")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 

@@ -26,6 +26,8 @@ DEFAULT_THRESHOLD = "10000"
 
 ALERT_COLUMNS = ["partition", "offset", "alert_id", "txn_id", "account_id", "rule_name",
                  "severity", "detected_at", "details"]
+# What the rules read of a decoded transaction.
+RULE_COLUMNS = [*POSITION, "record_ts", "key", "key_bytes", "ok", "txn_id", "account_id", "amount", "channel"]
 
 
 def _threshold_text(threshold) -> str:
@@ -73,13 +75,13 @@ def amount_alerts(decoded: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
 
 
 def keyed_transactions(decoded: DataFrame) -> DataFrame:
-    """Decoded records that take part in the velocity rule: key and value present.
+    """Decoded records that take part in the velocity rule: those with a key.
 
     The rule keys on the record key's exact text and the record time, not on
     the payload's account and event time.
     """
     return (decoded
-            .filter(F.col("ok") & F.col("key").isNotNull() & F.col("value").isNotNull())
+            .filter(F.col("ok") & F.col("key").isNotNull())
             .select("key", "partition", "offset", epoch_millis(F.col("record_ts")).alias("t_ms"),
                     "record_ts", "key_bytes", "txn_id", "account_id", "amount", "channel"))
 

@@ -13,7 +13,7 @@ from ledgerlark.operators.backtest import backtest
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources.sinks import read_keyed, write_batch
 from ledgerlark.sources import records
-from ledgerlark.sources.tables import ALERTS_TOPIC, TRANSACTIONS_DLQ, read_table
+from ledgerlark.sources.tables import ALERTS_TOPIC, TRANSACTIONS_DLQ, read_spread, read_table
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_ts", "key", "value", "ok", "txn_id", "account_id",
                    "amount", "currency", "type", "channel", "merchant_id", "event_time", "metadata", "error"]
@@ -22,7 +22,18 @@ DECODED_COLUMNS = ["topic", "partition", "offset", "record_ts", "key", "value",
 def decoded_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded transactions log (all records, good and bad, with every column)."""
     ensure_utc(spark)
-    return records.decode_transactions(read_table(spark, folder, "txn_log"))
+    return records.decode_transactions(read_spread(spark, folder, "txn_log"))
+
+
+def judged_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the log, decoded, with the columns that the rules need, written once and read back.
+
+    Both rules, and the velocity rule twice, read them; decoding takes longer than all of these reads.  ``empty`` tells
+    records without a value from undecodable ones.
+    """
+    path, empty = f"{run_folder(spark, 'transactions')}/decoded", F.col("value").isNull().alias("empty")
+    decoded_transactions(spark, folder).select(*rules.RULE_COLUMNS, empty).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,29 +54,29 @@ def amount_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def velocity_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Velocity decision for every keyed transaction (limit 5, window 60 s)."""
-    return (rules.velocity_flags(decoded_transactions(spark, folder))
+    return (rules.velocity_flags(judged_transactions(spark, folder))
             .select("key", "partition", "offset", "t_ms", "history_size", "fires"))
 
 
 def velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Velocity-rule alerts (limit 5, window 60 s)."""
-    return rules.velocity_alerts(decoded_transactions(spark, folder)).select(*rules.ALERT_COLUMNS)
+    return rules.velocity_alerts(judged_transactions(spark, folder)).select(*rules.ALERT_COLUMNS)
 
 
 def fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """All fraud alerts: amount and velocity, bag union."""
-    return rules.fraud_alerts(decoded_transactions(spark, folder)).select(*rules.ALERT_COLUMNS)
+    return rules.fraud_alerts(judged_transactions(spark, folder)).select(*rules.ALERT_COLUMNS)
 
 
 def customers_to_notify(spark: SparkSession, folder: str) -> DataFrame:
     """Which customers must be notified, for which rule, on which channel."""
-    alerts = rules.fraud_alerts(decoded_transactions(spark, folder))
+    alerts = rules.fraud_alerts(judged_transactions(spark, folder))
     return rules.customers_to_notify(alerts, read_table(spark, folder, "accounts"))
 
 
 def encode_alert_records(spark: SparkSession, folder: str) -> DataFrame:
     """Alert records keyed by the input key, ready for the alerts topic."""
-    alerts = rules.fraud_alerts(decoded_transactions(spark, folder))
+    alerts = rules.fraud_alerts(judged_transactions(spark, folder))
     return records.encode_alert_records(alerts, ALERTS_TOPIC)
 
 

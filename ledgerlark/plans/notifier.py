@@ -14,7 +14,14 @@ from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources import records
 from ledgerlark.sources.sinks import read_keyed, read_sink, write_batch
 from ledgerlark.sources.store import KeyedStore
-from ledgerlark.sources.tables import ALERTS_DLQ, ALERTS_TOPIC, NOTIFICATIONS_TOPIC, TRANSACTIONS_TOPIC, read_table
+from ledgerlark.sources.tables import (
+    ALERTS_DLQ,
+    ALERTS_TOPIC,
+    NOTIFICATIONS_TOPIC,
+    TRANSACTIONS_TOPIC,
+    read_spread,
+    read_table,
+)
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_ts", "key", "value", "ok", "alert_id", "txn_id",
                    "account_id", "rule_name", "severity", "detected_at", "details", "error"]
@@ -26,7 +33,7 @@ DEFAULT_CLOCK = dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc)
 
 def decoded_alerts(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return records.decode_alerts(read_table(spark, folder, "alert_log"))
+    return records.decode_alerts(read_spread(spark, folder, "alert_log"))
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +68,11 @@ def enrich_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_account_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejects table: unmarked alerts whose account is unknown."""
-    return ingest.unknown_account_alerts(_outcomes(spark, folder))
+    """Write the rejects table, unmarked alerts whose account is unknown, and return it."""
+    rejects = ingest.unknown_account_alerts(_outcomes(spark, folder))
+    path = f"{run_folder(spark, 'rejects')}/alerts"
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def notification_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +81,10 @@ def notification_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notification_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Outgoing notification events keyed by customer id."""
-    return ingest.notification_events(notification_rows(spark, folder), NOTIFICATIONS_TOPIC)
+    """Publish one event per notification, keyed by customer id, and return the events."""
+    return notification_records(spark, folder).select(
+        "topic", F.col("key").cast("string").alias("key"), "notification_id", "customer_id", "alert_id", "channel",
+        "created_at")
 
 
 def notification_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,12 +113,6 @@ def account_alert_history(spark: SparkSession, folder: str) -> DataFrame:
                                         read_table(spark, folder, "accounts"), k=10, high_only=False)
 
 
-def quarantine_undecodable_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Notifier-side dead letters for undecodable alert records; null values are skipped."""
-    bad = dl.undecodable(records.distinct_records(decoded_alerts(spark, folder)))
-    return dl.dead_letters(bad, "notifier", DEFAULT_CLOCK).select(*dl.DEAD_LETTER_COLUMNS)
-
-
 def smoke_check(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end smoke figures: topic totals, notifications, alerts notified more than once."""
     totals = _topic_totals(read_table(spark, folder, "txn_log").unionByName(read_table(spark, folder, "alert_log")))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlark.functions.text import strict_json, valid_text
+from ledgerlark.functions.text import json_before_end, only_json, valid_text
 
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -76,11 +76,14 @@ def _parse_payload(envelope: DataFrame, fields: list[str]) -> DataFrame:
 
     The parsed variant and the type names are separate projections, so the
     checks and typed reads below reference computed columns instead of
-    re-parsing the payload in every branch.
+    re-parsing the payload in every branch.  Of a field given twice the last
+    value counts.
     """
+    envelope.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
-    parsed = envelope.select("*", F.is_valid_utf8(text).alias("__utf8"),
-                             F.when(F.is_valid_utf8(text), strict_json(text)).alias("__v"))
+    parsed = (envelope.withColumn("__utf8", F.is_valid_utf8(text))
+              .withColumn("__parsed", F.when(F.col("__utf8"), json_before_end(text)))
+              .withColumn("__v", only_json(F.col("__parsed"))).drop("__parsed"))
     v = F.col("__v")
     probes = [F.schema_of_variant(v).alias("__t")]
     probes += [F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"__t_{f}") for f in fields]

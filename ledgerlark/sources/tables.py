@@ -14,3 +14,9 @@ ALERTS_DLQ = "bank.fraud-alerts.v1.dlq"
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder: ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The same for work that takes long per row: a table too small to keep all cores busy is dealt out to them first."""
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
