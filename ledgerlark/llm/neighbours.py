@@ -24,6 +24,7 @@ QUERY_ROWS = 16384  # more queries are dealt into blocks of about this size
 PAIRS = 1 << 19  # query and row pairs compared at a time, about
 BLOCK = 16  # components between two tests
 DOUBT = 2.1  # the test's width in standard errors
+FEW = 0.05  # share of open pairs below which they are looked at one by one
 
 
 def _centres(sample: np.ndarray, lists: int) -> np.ndarray:
@@ -42,31 +43,51 @@ def _turned(vectors: np.ndarray, longest: float | None, rotation: np.ndarray) ->
     return np.column_stack([vectors, rest]) @ rotation
 
 
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances of all pairs, by one matrix product."""
+    return np.einsum("ij,ij->i", a, a)[:, None] + np.einsum("ij,ij->i", b, b) - 2 * a @ b.T
+
+
 def scan(queries: np.ndarray, rows: np.ndarray, k: int, doubt: float = DOUBT) -> Iterator[tuple[int, np.ndarray]]:
-    """For each turned query the rows that no test abandoned; among them are, almost surely, its k nearest."""
-    size = rows.shape[1]
-    first = min(len(rows), 4 * k)
+    """For each turned query its k nearest rows and those that tie with the last; a test may miss one now and then.
+
+    While many pairs are open, a block of components is added for all of them by a matrix product.  Once few are left,
+    only these are looked at.
+    """
+    size, first = rows.shape[1], min(len(rows), max(4 * k, len(rows) // 8))
+    blocks = [(low, min(low + BLOCK, size)) for low in range(0, size, BLOCK)]
+    rounding = 1e-11 * float((rows ** 2).sum(axis=1).max(initial=0) + (queries ** 2).sum(axis=1).max(initial=0))
     step = max(1, min(128, PAIRS // max(1, len(rows))))
     for start in range(0, len(queries), step):
         own = queries[start:start + step]
-        seen = ((own[:, None] - rows[None, :first]) ** 2).sum(axis=2)
-        limit = np.partition(seen, k - 1, axis=1)[:, k - 1] if first >= k else np.full(len(own), np.inf)
-        limit = limit + 1e-9
-        q, r = np.divmod(np.arange(len(own) * len(rows)), len(rows))
-        so_far = np.zeros(len(q))
-        for low in range(0, size, BLOCK):
-            high = min(low + BLOCK, size)
-            if low:
-                so_far += ((own[q, low:high] - rows[r, low:high]) ** 2).sum(axis=1)
-            else:  # all pairs are still open: one matrix product
-                a, b = own[:, :high], rows[:, :high]
-                so_far = ((a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T).ravel()
-            slack = (1 + doubt / np.sqrt(high)) ** 2 if high < size else 1 + 1e-9
-            stay = so_far * size / high <= limit[q] * slack
-            q, r, so_far = q[stay], r[stay], so_far[stay]
-        cuts = np.searchsorted(q, np.arange(len(own) + 1))
+        limit = np.full(len(own), np.inf)
+        if first >= k:
+            limit = np.partition(_distances(own, rows[:first]), k - 1, axis=1)[:, k - 1] + rounding
+        so_far, open_pairs = np.zeros((len(own), len(rows))), None
+        for low, high in blocks:
+            slack = (1 + doubt / np.sqrt(high)) ** 2 * high / size if high < size else 1.0
+            if open_pairs is None:
+                so_far += _distances(own[:, low:high], rows[:, low:high])
+                stay = so_far <= (limit * slack)[:, None]
+                if np.count_nonzero(stay) < FEW * stay.size:
+                    open_pairs = np.nonzero(stay)
+                    so_far = so_far[open_pairs]
+                else:
+                    so_far[~stay] = np.inf
+            else:
+                q, r = open_pairs
+                so_far = so_far + ((own[q, low:high] - rows[r, low:high]) ** 2).sum(axis=1)
+                stay = so_far <= limit[q] * slack
+                open_pairs, so_far = (q[stay], r[stay]), so_far[stay]
+        if open_pairs is None:
+            open_pairs = np.nonzero(so_far < np.inf)
+            so_far = so_far[open_pairs]
+        cuts = np.searchsorted(open_pairs[0], np.arange(len(own) + 1))
         for i in range(len(own)):
-            yield start + i, r[cuts[i]:cuts[i + 1]]
+            near, distance = open_pairs[1][cuts[i]:cuts[i + 1]], so_far[cuts[i]:cuts[i + 1]]
+            if len(near) > k:
+                near = near[distance <= np.partition(distance, k - 1)[k - 1] + rounding]
+            yield start + i, near
 
 
 def tiles(asked: DataFrame, filed: DataFrame, n_asked: int, part_rows: int, query_rows: int) -> tuple[DataFrame, DataFrame]:
