@@ -60,6 +60,23 @@ def staged_load_report(sends: DataFrame, target_ms: float = LATENCY_TARGET_MS) -
     )
 
 
+def daily_fraud_report(transactions: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Transactions, amounts and what the fraud rules flagged, by day, channel and currency.
+
+    ``transactions`` has one row per transaction, ``flagged`` the ids of those with an alert.  Subtotals have a null
+    channel, those of all days a null date as well.  Amounts of different currencies are never added.
+    """
+    rows = transactions.join(flagged.select("txn_id", F.lit(True).alias("alert")).distinct(), "txn_id", "left")
+    hit = F.col("alert").isNotNull()
+    money = "decimal(24,2)"
+    groups = [["event_date", "channel", "currency"], ["event_date", "currency"], ["currency"]]
+    return rows.groupingSets(groups, "event_date", "channel", "currency").agg(
+        F.count("*").alias("transactions"), F.sum("amount").cast(money).alias("amount"),
+        F.count(F.when(hit, F.lit(1))).alias("flagged"),
+        F.coalesce(F.sum(F.when(hit, F.col("amount"))), F.lit(0)).cast(money).alias("flagged_amount"),
+        F.countDistinct(F.when(hit, F.col("account_id"))).alias("flagged_accounts"))
+
+
 # Readings such as 5d or NaN, which a cast takes for numbers, are not.
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 SOAK_METRICS = ["notifier_heap_mb", "broker_log_gb", "notifier_lag"]

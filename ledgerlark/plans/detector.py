@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.text import epoch_millis
 from ledgerlark.operators import deadletters as dl
-from ledgerlark.operators import rules
+from ledgerlark.operators import backfill, reports, rules
 from ledgerlark.operators.archive import archive_transactions, read_archive
 from ledgerlark.operators.backtest import backtest
 from ledgerlark.session import ensure_utc, run_folder
@@ -25,14 +25,14 @@ def decoded_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return records.decode_transactions(read_spread(spark, folder, "txn_log"))
 
 
-def judged_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the log, decoded, with the columns that the rules need, written once and read back.
+def judged_transactions(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """Every record of the log, decoded, with the columns that the rules need and ``more``, written once and read back.
 
     Both rules, and the velocity rule twice, read them; decoding takes longer than all of these reads.  ``empty`` tells
     records without a value from undecodable ones.
     """
     path, empty = f"{run_folder(spark, 'transactions')}/decoded", F.col("value").isNull().alias("empty")
-    decoded_transactions(spark, folder).select(*rules.RULE_COLUMNS, empty).write.parquet(path)
+    decoded_transactions(spark, folder).select(*rules.RULE_COLUMNS, *more, empty).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -139,3 +139,36 @@ def fraud_detector_batch(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = run_folder(spark, "detector")
     run_detector(read_table(spark, folder, "txn_log"), out_dir, batch_id=0)
     return read_alert_sink(spark, f"{out_dir}/alerts")
+
+
+def daily_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fraud team's daily report over the whole log and return it."""
+    judged = judged_transactions(spark, folder, "currency", "event_time")
+    first = F.min_by(F.struct("account_id", "amount", "channel", "currency", "event_time"), F.struct("partition", "offset"))
+    transactions = (judged.where("ok").groupBy("txn_id").agg(first.alias("t")).select("txn_id", "t.*")
+                    .withColumn("event_date", F.to_date("event_time")))
+    report = reports.daily_fraud_report(transactions, rules.fraud_alerts(judged))
+    path = f"{run_folder(spark, 'fraud-report')}/days"
+    report.write.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def backfill_alerts(called_for: DataFrame, log: DataFrame, path: str) -> DataFrame:
+    """Append the alerts that ``log`` lacks to the topic's records at ``path`` and return them.
+
+    ``log`` is the alerts topic as it stands, with what earlier runs appended.
+    """
+    present = records.decode_alerts(log).where("ok")
+    missing, staged = backfill.missing_alerts(called_for, present), run_folder(log.sparkSession, "backfill")
+    missing.write.parquet(f"{staged}/missing")  # what is appended must not change what is missing
+    missing = log.sparkSession.read.schema(missing.schema).parquet(f"{staged}/missing")
+    backfill.appended_records(missing, log, ALERTS_TOPIC).write.mode("append").parquet(path)
+    return missing
+
+
+def alert_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """After an outage of the detector: publish the alerts that the log calls for and the topic lacks."""
+    called_for = rules.fraud_alerts(judged_transactions(spark, folder))
+    log = read_spread(spark, folder, "alert_log").select(*records.ENVELOPE_SCHEMA.names)
+    return backfill_alerts(called_for, log, f"{run_folder(spark, 'alerts-topic')}/appended").select(
+        "rule_name", "txn_id", "alert_id", "account_id", "severity", "detected_at", "details", "partition", "offset")
