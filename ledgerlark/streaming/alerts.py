@@ -31,16 +31,20 @@ def _at(micros: int):
     return F.timestamp_micros(F.lit(micros))
 
 
-def follow(samples: DataFrame, active: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
-    """The alerts of some instants, as (alerts, changes).
+def active_stretches(samples: DataFrame, grid: Grid) -> DataFrame:
+    """Stretches of instants at which a rule's condition held; keep them, as ``follow`` reads them several times."""
+    return (metric_rule_states(Samples(samples, grid)).groupBy("alertname", "series", "severity", "active_since")
+            .agg(F.max("ts").alias("last")).persist())
+
+
+def follow(samples: DataFrame, stretches: DataFrame, active: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
+    """The alerts of some instants, as (alerts, changes), from the stretches at which conditions held.
 
     ``active`` are the alerts of the instant before the grid.  ``alerts`` are those active at any of its instants, with
     the last one; ``changes`` tell when an alert became pending, began to fire or ended.
     """
-    found = Samples(samples, grid)
-    holds = F.create_map(*[F.lit(x) for rule, _ in rule_vectors(found) for x in (rule.alertname, rule.hold_s)])
-    stretches = (metric_rule_states(found).groupBy("alertname", "series", "severity", "active_since")
-                 .agg(F.max("ts").alias("last")))
+    rules = [rule for rule, _ in rule_vectors(Samples(samples, grid))]
+    holds = F.create_map(*[F.lit(x) for rule in rules for x in (rule.alertname, rule.hold_s)])
     before = active.select("alertname", "series", F.col("active_since").alias("since_before"),
                            _at(grid.first_us).alias("active_since"))
     alerts = (stretches.join(before, ["alertname", "series", "active_since"], "left")
@@ -97,14 +101,18 @@ def start_alerting(spark: SparkSession, source: str, out_dir: str, checkpoint: s
             return
         first = progress["through_us"] + STEP_US if progress else -(-oldest // STEP_US) * STEP_US
         through = max(first - STEP_US, (newest - 1) // STEP_US * STEP_US)
+        stretches = None
         if through >= first:
-            alerts, changes = follow(samples, active, Grid(first, through))
+            stretches = active_stretches(samples, Grid(first, through))
+            alerts, changes = follow(samples, stretches, active, Grid(first, through))
             write_batch(changes, f"{out_dir}/changes", batch_id)
             active = alerts.where(F.col("last") == _at(through))
         visible = samples.where(F.col("ts") > _at(through - LOOKBACK_S * MICROS))
         row = spark.createDataFrame([(batch_id, through, newest)], PROGRESS_SCHEMA)
         for name, rows in (("samples", visible), ("active", active), ("progress", row)):
             rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/turn={batch_id % 2}")
+        if stretches is not None:
+            stretches.unpersist()
         samples.unpersist()
 
     return (reader.parquet(source).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -119,8 +127,9 @@ def lifecycles(spark: SparkSession, out_dir: str) -> DataFrame:
     changes, progress = read_sink(spark, f"{out_dir}/changes", CHANGE_SCHEMA).drop("batch_id"), _progress(spark, out_dir)
     if progress is not None and progress["newest_us"] // STEP_US * STEP_US > progress["through_us"]:
         grid = Grid(progress["through_us"] + STEP_US, progress["newest_us"] // STEP_US * STEP_US)
-        changes = changes.unionByName(follow(_kept(spark, out_dir, "samples", SAMPLE_SCHEMA, progress),
-                                             _kept(spark, out_dir, "active", ACTIVE_SCHEMA, progress), grid)[1])
+        samples = _kept(spark, out_dir, "samples", SAMPLE_SCHEMA, progress)
+        active = _kept(spark, out_dir, "active", ACTIVE_SCHEMA, progress)
+        changes = changes.unionByName(follow(samples, active_stretches(samples, grid), active, grid)[1])
 
     def when(state: str):
         return F.max(F.when(F.col("state") == state, F.col("at")))
