@@ -10,10 +10,11 @@ from ledgerlark.operators import deadletters as dl
 from ledgerlark.operators import backfill, reports, rules
 from ledgerlark.operators.archive import archive_transactions, read_archive
 from ledgerlark.operators.backtest import backtest
+from ledgerlark.operators.features import transaction_features as features_of
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources.sinks import read_keyed, write_batch
-from ledgerlark.sources import records
-from ledgerlark.sources.tables import ALERTS_TOPIC, TRANSACTIONS_DLQ, read_spread, read_table
+from ledgerlark.sources import avro, records
+from ledgerlark.sources.tables import ALERTS_TOPIC, TRANSACTIONS_DLQ, TRANSACTIONS_TOPIC, read_spread, read_table
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "record_ts", "key", "value", "ok", "txn_id", "account_id",
                    "amount", "currency", "type", "channel", "merchant_id", "event_time", "metadata", "error"]
@@ -172,3 +173,33 @@ def alert_backfill(spark: SparkSession, folder: str) -> DataFrame:
     log = read_spread(spark, folder, "alert_log").select(*records.ENVELOPE_SCHEMA.names)
     return backfill_alerts(called_for, log, f"{run_folder(spark, 'alerts-topic')}/appended").select(
         "rule_name", "txn_id", "alert_id", "account_id", "severity", "detected_at", "details", "partition", "offset")
+
+
+def transaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the training table for a fraud model, one row per transaction, and return it."""
+    run = run_folder(spark, "features")
+    first = F.min_by(F.struct("account_id", "event_time", "amount", "currency", "merchant_id"),
+                     F.struct("partition", "offset"))
+    (decoded_transactions(spark, folder).where("ok").groupBy("txn_id").agg(first.alias("t")).select("txn_id", "t.*")
+     .write.parquet(f"{run}/transactions"))
+    alerts = records.decode_alerts(read_spread(spark, folder, "alert_log")).where("ok")
+    found = features_of(spark.read.parquet(f"{run}/transactions"), alerts)
+    found.write.parquet(f"{run}/features")
+    return spark.read.schema(found.schema).parquet(f"{run}/features")
+
+
+def avro_records(spark: SparkSession, folder: str, schema_id: int = 1) -> DataFrame:
+    """Write the log's transactions as records in Avro's binary encoding, and return what reading them back gives.
+
+    Records that cannot be read back go to the run's ``unreadable`` table, with their bytes and the reason.
+    """
+    run = run_folder(spark, "avro")
+    good = records.distinct_records(decoded_transactions(spark, folder)).where("ok")
+    records.topic_records(good, TRANSACTIONS_TOPIC, F.col("partition"), F.col("offset"), F.col("record_ts"), F.col("key"),
+                          avro.avro_value(schema_id)).write.parquet(f"{run}/records")
+    written = spark.read.schema(records.ENVELOPE_SCHEMA).parquet(f"{run}/records")
+    avro.read_avro(written.select(*records.POSITION, "key", "value"), schema_id).write.parquet(f"{run}/read")
+    found = spark.read.parquet(f"{run}/read")
+    found.where(F.col("error").isNotNull()).select(*records.POSITION, "key", "value", "error").write.parquet(
+        f"{run}/unreadable")
+    return found.where(F.col("error").isNull()).select("partition", "offset", "value", *avro.FIELDS)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.series import labels_text
-from ledgerlark.operators import alerting, incidents, metrics
+from ledgerlark.operators import alerting, incidents, metric_periods, metrics
 from ledgerlark.operators.alerting import Rule
 from ledgerlark.plans.logs import service_errors
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources.records import distinct_records
+from ledgerlark.sources.sinks import read_sink, write_batch
 from ledgerlark.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc)
@@ -265,3 +266,21 @@ def firing_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
 def alert_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Firing alerts grouped by name and severity with the repeat interval."""
     return alerting.alert_groups(evaluate_rules(spark, folder))
+
+
+def extend_metric_history(samples: DataFrame, path: str, run: int) -> DataFrame:
+    """Add the samples that came since the last run to the history at ``path``, and return the whole history."""
+    write_batch(metric_periods.summarise_samples(samples), path, run)
+    return metric_periods.metric_periods(read_sink(samples.sparkSession, path, metric_periods.SUMMARY_SCHEMA))
+
+
+def metric_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series by five minutes, from summaries that are stored in two runs over successive samples."""
+    ensure_utc(spark)
+    samples, path = read_table(spark, folder, "metric_samples"), f"{run_folder(spark, 'metric-history')}/periods"
+    first, last = samples.agg(F.min("ts"), F.max("ts")).first()
+    if first is None:
+        return extend_metric_history(samples, path, 0)
+    cut = F.lit(first + (last - first) / 2)
+    extend_metric_history(samples.where(F.col("ts") < cut), path, 0)
+    return extend_metric_history(samples.where(F.col("ts") >= cut), path, 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.operators import deadletters as dl
-from ledgerlark.operators import ingest
+from ledgerlark.operators import changelog, ingest, recovery
 from ledgerlark.operators.topology import topic_totals as _topic_totals
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources import records
@@ -235,3 +235,31 @@ def notifier_batch(spark: SparkSession, folder: str) -> DataFrame:
     ingest_batch(read_table(spark, folder, "alert_log"), read_table(spark, folder, "processed_events"),
                  read_table(spark, folder, "accounts"), out_dir, batch_id=0)
     return read_sink(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA).select(*OUTCOME_COLUMNS)
+
+
+def recover_alerts(log: DataFrame, markers: DataFrame, committed: DataFrame, attempts: DataFrame, accounts: DataFrame,
+                   out_dir: str, batch_id: int, group: str = ingest.DEFAULT_GROUP) -> DataFrame:
+    """Ingest the alerts that the group has read past but never stored, and return them with their outcomes.
+
+    Effects are those of ``ingest_batch``; committed offsets stay as they are.  Alerts that an earlier run ingested into
+    ``out_dir`` are no longer lost, those that it rejected still are.
+    """
+    spark = log.sparkSession
+    ledger = read_sink(spark, f"{out_dir}/ledger", LEDGER_SCHEMA).where(F.col("batch_id") != F.lit(batch_id))
+    markers = markers.select("consumer_group", "event_id").unionByName(
+        ledger.select("consumer_group", F.col("alert_id").alias("event_id")))
+    lost = recovery.lost_alerts(ingest.deliveries(records.decode_alerts(log)), markers, committed, attempts, group)
+    write_batch(lost, f"{out_dir}/lost", batch_id)
+    lost = spark.read.schema(lost.schema).parquet(f"{out_dir}/lost/batch_id={batch_id}")
+    outcomes = ingest_batch(log.join(lost.select(*records.POSITION), records.POSITION, "left_semi"), markers, accounts,
+                            out_dir, batch_id, group)
+    return lost.join(outcomes.select("alert_id", "outcome", "customer_id"), "alert_id").select(
+        "alert_id", "partition", "offset", "account_id", "error_class", "outcome", "customer_id")
+
+
+def lost_alert_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the alerts that the notifier skipped, and ingest them against the current accounts."""
+    ensure_utc(spark)
+    accounts = changelog.apply_changes(read_table(spark, folder, "accounts"), read_table(spark, folder, "account_changes"))
+    tables = [read_table(spark, folder, t) for t in ("processed_events", "committed_offsets", "failed_attempts")]
+    return recover_alerts(read_spread(spark, folder, "alert_log"), *tables, accounts, run_folder(spark, "recovery"), 0)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlark.operators import deadletters as dl
-from ledgerlark.operators import topology
-from ledgerlark.session import ensure_utc
+from ledgerlark.operators import migration, topology
+from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources import records
-from ledgerlark.sources.tables import read_table
+from ledgerlark.sources.tables import TRANSACTIONS_TOPIC, read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc)
 TOPIC_TABLES = ["txn_log", "alert_log", "dead_letters"]
@@ -48,3 +49,33 @@ def retention_filter(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
     kept = topology.apply_retention(all_topics(spark, folder).select("topic", "partition", "offset", "timestamp"),
                                     as_of)
     return kept.dropDuplicates(["topic", "partition", "offset"])
+
+
+def migrate_topic(log: DataFrame, committed: DataFrame, out_dir: str, target: str, partitions: int) -> DataFrame:
+    """Write a topic's records and its groups' committed offsets for a new version of the topic.
+
+    ``log`` and ``committed`` are those of the old topic.  ``<out_dir>/records`` has the layout of topic logs,
+    ``<out_dir>/committed_offsets`` that of committed offsets, and ``<out_dir>/positions`` tells which record went where.
+    Returns the new topic's records with their old positions.
+    """
+    spark, log = log.sparkSession, records.distinct_records(log)
+    migration.new_positions(log, committed, partitions).write.mode("overwrite").parquet(f"{out_dir}/positions")
+    positions = spark.read.parquet(f"{out_dir}/positions")
+    (log.join(positions, ["partition", "offset"])
+     .select(F.lit(target).alias("topic"), F.col("new_partition").alias("partition"), F.col("new_offset").alias("offset"),
+             "timestamp", "key", "value", "headers")
+     .write.mode("overwrite").parquet(f"{out_dir}/records"))
+    migration.new_committed(positions, committed, target, partitions).write.mode("overwrite").parquet(
+        f"{out_dir}/committed_offsets")
+    moved = (spark.read.parquet(f"{out_dir}/records").drop("topic")
+             .withColumnsRenamed({"partition": "new_partition", "offset": "new_offset"}))
+    return positions.join(moved, ["new_partition", "new_offset"]).select(
+        "partition", "offset", "new_partition", "new_offset", "timestamp", "key", "value", "headers")
+
+
+def topic_migration(spark: SparkSession, folder: str, target: str = "bank.transactions.v2",
+                    partitions: int = 12) -> DataFrame:
+    """Move the transactions topic to a new version with more partitions."""
+    ensure_utc(spark)
+    committed = read_table(spark, folder, "committed_offsets").where(F.col("topic") == TRANSACTIONS_TOPIC)
+    return migrate_topic(read_table(spark, folder, "txn_log"), committed, run_folder(spark, "migration"), target, partitions)
