@@ -21,7 +21,14 @@ MOST_TRIES = 20
 
 EMAIL = r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@[\p{L}\p{N}\-]++(?:\.[\p{L}\p{N}\-]++)+"
 ADDRESS = r"(?=\d)(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-NUMBER = r"(?=[\d+(])(?<![\p{L}\p{N}])(?:\+\d{1,3}[ \-.]?)?(?:\(\d{2,5}\)[ \-.]?)?\d(?:[ \-.]?\d){6,18}(?![\p{L}\p{N}])"
+# Telephone, card and account numbers; dates, decimals and lists of years are none.
+YEAR = r"(?:19|20)\d\d"
+DATE = rf"(?:{YEAR}-\d\d?-\d\d?|\d\d?[.\-]\d\d?[.\-]{YEAR})(?!\d)"
+ORDINARY = rf"(?:{DATE}|{YEAR}[ \-]{YEAR}(?!\d)|\d++\.\d++(?![ \-.]?\d))"
+NUMBER = (rf"(?=[\d+(])(?<![\p{{L}}\p{{N}}])(?<!\d[.\-])(?!{ORDINARY})(?:\+\d{{1,3}}[ \-.]?)?(?:\(\d{{2,5}}\)[ \-.]?)?"
+          rf"\d(?:(?:[ \-.](?!{DATE}|(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?!\d|\.\d)))?\d){{6,18}}(?![\p{{L}}\p{{N}}])")
+# The country of a telephone number: codes of one and two digits are listed, all others have three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 # Forms of address, by the gender they tell.
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Mademoiselle|Señora|Señorita|Sra|Doña|Госпожа|Κυρία"
 MALE_TITLES = "Mr|Herrn|Herr|Monsieur|Señor|Sr|Don|Господин|Κύριος"
@@ -33,6 +40,9 @@ PART = rf"(?:\p{{Lu}}(?:[\p{{L}}\p{{M}}]+{TAIL}*|{TAIL}+)|\p{{Lu}}\.(?= {PARTICL
 NAME = (rf"(?=[\p{{Lu}}vdlztabe])(?<=\b{TITLE}\.? )(?!{TITLE}\b){PARTICLES}{{0,3}}{PART}(?: {PARTICLES}{{0,3}}{PART})*")
 ENTITY = "|".join((EMAIL, ADDRESS, NUMBER, NAME))
 
+# Months that are names as well: before a number they are months.
+MONTH = r"(?:April|May|June|August|Avril|Abril|Mai|Juni) \d"
+
 # Given names by script and gender.
 GIVEN = {
     "latin": {"f": "Anna Clara Elena Eva Julia Laura Lena Maria Nina Sara Sofia Vera".split(),
@@ -159,7 +169,7 @@ def _renamed(name: Column, people: Column) -> Column:
 def surrogate(entity: Column, key: str) -> Column:
     """The replacement of one entity; of names, that of a surname."""
     digits = F.regexp_replace(entity, r"\D", "")
-    country = F.regexp_extract(entity, r"^\+\d{1,3}", 0)
+    country = F.regexp_extract(entity, COUNTRY, 0)
     rest = F.substring(entity, F.length(country) + 1, F.length(entity))
     number = F.concat(country, _refilled(rest, permuted(F.regexp_replace(rest, r"\D", ""), key)))
     mail = F.concat(_word(_hash(key, F.lower(entity)), "latin", 9), F.lit("@example.net"))
@@ -212,7 +222,7 @@ def replace(docs: DataFrame, key: str) -> DataFrame:
     split = split.select("*", computed_once(F.when(named, _people(
         F.col("entities"), F.split("text", ENTITY, -1), key, owners))).alias("people"))
     words = F.concat(F.lit("(?:"), F.array_join(F.array_distinct("people.word"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    mention = F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}\p{{N}}])"), words, F.lit("(?: "), words, F.lit(")*"))
+    mention = F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}\p{{N}}])(?!{MONTH})"), words, F.lit("(?: "), words, F.lit(")*"))
     split = split.select("doc_id", "text", "people", computed_once(F.when(F.col("people").isNull(), F.col("entities")).otherwise(
         F.regexp_extract_all("text", mention, F.lit(0)))).alias("entities"), mention.alias("mention"))
 
