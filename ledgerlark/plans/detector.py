@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.text import epoch_millis
@@ -27,13 +27,19 @@ def decoded_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_transactions(spark: SparkSession, folder: str, *more: str) -> DataFrame:
-    """Every record of the log, decoded, with the columns that the rules need and ``more``, written once and read back.
+    """Every record of the log, decoded, with the columns that the rules need and ``more``, written once and read back."""
+    return _written_once(decoded_transactions(spark, folder), *more)
+
+
+def _written_once(decoded: DataFrame, *more: str | Column) -> DataFrame:
+    """Decoded records with the columns that the rules need and ``more``, written and read back.
 
     Both rules, and the velocity rule twice, read them; decoding takes longer than all of these reads.  ``empty`` tells
     records without a value from undecodable ones.
     """
+    spark = decoded.sparkSession
     path, empty = f"{run_folder(spark, 'transactions')}/decoded", F.col("value").isNull().alias("empty")
-    decoded_transactions(spark, folder).select(*rules.RULE_COLUMNS, *more, empty).write.parquet(path)
+    decoded.select(*rules.RULE_COLUMNS, *more, empty).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -88,7 +94,7 @@ def schema_evolution_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_detector(envelope: DataFrame, out_dir: str, batch_id: int = 0, threshold=rules.DEFAULT_THRESHOLD,
-                 window_ms: int = 60_000, limit: int = 5, failed_at=None) -> None:
+                 window_ms: int = 60_000, limit: int = 5, failed_at=None) -> DataFrame:
     """The detector job over one batch of transaction records.
 
     Writes alert records keyed by the input key to ``<out_dir>/alerts`` and
@@ -97,16 +103,18 @@ def run_detector(envelope: DataFrame, out_dir: str, batch_id: int = 0, threshold
     in the layout of topic logs, so the notifier and the replay can read them.
     Every input record is decoded, quarantined or dead-lettered as a
     processing failure.  Rerunning a batch id rewrites the same rows.  A
-    failed dead-letter write fails the job.
+    failed dead-letter write fails the job.  Returns the decoded records, with
+    the columns that the rules need and ``empty`` for those without a value.
     """
     failed_at = failed_at or dl.DEFAULT_CLOCK
-    decoded = records.decode_transactions(envelope)
-    distinct = records.distinct_records(decoded)
-    letters = (dl.dead_letters(dl.undecodable(distinct), "fraud-detector", failed_at)
-               .unionByName(dl.dead_letters(dl.null_values(distinct), "fraud-detector", failed_at)))
+    decoded = _written_once(records.decode_transactions(envelope), *dl.failure_columns())
+    bad = records.distinct_records(decoded.where("not ok"))
+    letters = (dl.dead_letters(dl.undecodable(bad), "fraud-detector", failed_at)
+               .unionByName(dl.dead_letters(dl.null_values(bad), "fraud-detector", failed_at)))
     write_batch(dl.letter_records(letters, TRANSACTIONS_DLQ), f"{out_dir}/dead_letters", batch_id)
     alerts = rules.fraud_alerts(decoded, threshold, window_ms, limit)
     write_batch(rules.alert_records(alerts, ALERTS_TOPIC), f"{out_dir}/alerts", batch_id)
+    return decoded
 
 
 def read_alert_sink(spark: SparkSession, path: str) -> DataFrame:
@@ -138,7 +146,7 @@ def fraud_detector_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Run the detector job over the whole log and return the alerts it wrote."""
     ensure_utc(spark)
     out_dir = run_folder(spark, "detector")
-    run_detector(read_table(spark, folder, "txn_log"), out_dir, batch_id=0)
+    run_detector(read_spread(spark, folder, "txn_log"), out_dir, batch_id=0)
     return read_alert_sink(spark, f"{out_dir}/alerts")
 
 

@@ -5,8 +5,8 @@ therefore runs in three steps:
 
 1. every task summarises the records it reads: per account and stretch of offsets, the largest time and the times that
    outlast the stretch (``summaries``);
-2. a stateful step takes these summaries, not the records.  Per account it keeps the last times in a list state and the
-   last offset of each partition in a map state, and returns the history that each chunk of offsets starts with;
+2. a stateful step takes these summaries, not the records.  Per account it keeps the last times and the last offset of
+   each partition in one value state, and returns the history that each chunk of offsets starts with;
 3. the batch's records are judged chunk by chunk in parallel, each chunk from its own starting history (``fired``).
 
 A history holds the ``limit`` largest times: a record that finds more of them within the window can't fire.  It never
@@ -21,10 +21,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from ledgerlark.operators.velocity import scan_chunks
+from ledgerlark.operators.velocity import judge_chunks
 
 CHUNK_SPAN = 100_000  # offsets of a partition that one task judges for an account
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -73,15 +72,14 @@ class AccountHistory(StatefulProcessor):
         self.window_ms, self.limit = window_ms, limit
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.times = handle.getListState("times", "t_ms bigint")
-        self.applied = handle.getMapState("applied", "partition int", "last_offset bigint")
+        self.kept = handle.getValueState("history", "times array<bigint>, partitions array<int>, offsets array<bigint>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        parts = pd.concat(list(rows)).sort_values(["partition", "first_offset", "last_offset"])
-        history = [t for (t,) in self.times.get()] if self.times.exists() else []
-        applied = {p: o for (p,), (o,) in self.applied.iterator()}
+        kept = self.kept.get()
+        history, applied = (list(kept[0]), dict(zip(kept[1], kept[2], strict=True))) if kept else ([], {})
         found = {}
-        for part in parts.itertuples(index=False):
+        parts = [part for batch in rows for part in batch.itertuples(index=False)]
+        for part in sorted(parts, key=lambda p: (p.partition, p.first_offset, p.last_offset)):
             last = applied.get(part.partition, -1)
             found.setdefault((part.partition, part.chunk), (last, list(history)))
             if part.last_offset <= last:
@@ -89,10 +87,8 @@ class AccountHistory(StatefulProcessor):
             history = [t for t in history if t >= part.max_t - self.window_ms]
             history += [int(t) for o, t in zip(part.offsets, part.times, strict=True) if o > last]
             history = sorted(history)[-self.limit:]
-            applied[part.partition] = int(part.last_offset)
-        self.times.put([(t,) for t in history])
-        for partition, offset in applied.items():
-            self.applied.updateValue((partition,), (offset,))
+            applied[int(part.partition)] = int(part.last_offset)
+        self.kept.update((history, list(applied), list(applied.values())))
         yield pd.DataFrame([(key[0], p, c, last, entry) for (p, c), (last, entry) in found.items()],
                            columns=["key", "partition", "chunk", "applied", "entry"])
 
@@ -116,8 +112,4 @@ def with_entries(decoded: DataFrame, keyed: DataFrame, window_ms: int, limit: in
 def fired(keyed: DataFrame, starts: DataFrame, window_ms: int, limit: int, chunk_span: int = CHUNK_SPAN) -> DataFrame:
     """The micro-batch's records at which the rule fires, each chunk judged from its own starting history."""
     rows = keyed.withColumn("chunk", F.floor(F.col("offset") / chunk_span).cast("long"))
-    rows = rows.dropDuplicates([*GROUP, "offset"]).join(starts, GROUP).where("offset > applied").drop("applied")
-    rows = rows.repartition(*GROUP).sortWithinPartitions(*GROUP, "offset")
-    schema = T.StructType([f for f in rows.schema.fields if f.name != "entry"]
-                          + [T.StructField("history_size", T.IntegerType()), T.StructField("fires", T.BooleanType())])
-    return rows.mapInPandas(scan_chunks(window_ms, limit), schema).where("fires")
+    return judge_chunks(rows, starts, window_ms, limit, [limit])

@@ -6,6 +6,7 @@ from ledgerlark.operators import deadletters as dl
 from ledgerlark.operators import incidents, ingest, rules
 from ledgerlark.operators.backtest import backtest
 from ledgerlark.plans.deadletters import run_replay
+from ledgerlark.plans.detector import run_detector
 from ledgerlark.plans.flow import run_flow
 from ledgerlark.sources import records
 from ledgerlark.sources.sinks import read_keyed
@@ -39,6 +40,14 @@ def test_detector_notifier_and_replay_read_each_other(spark, tmp_path):
     assert dl.dlq_headers(letters).filter("original_topic = 'bank.transactions.v1'").count() == 2
 
 
+def test_detector_hands_on_the_records_it_decoded(spark, tmp_path):
+    """Later steps need not decode the log again; only records that failed keep their bytes."""
+    log = envelope_df(spark, [(0, i, ACCOUNTS[0], v, BASE_MS) for i, v in enumerate([txn_value("a", ACCOUNTS[0]), b"[", None])])
+    found = run_detector(log, str(tmp_path)).orderBy("offset").collect()
+    assert [(r["txn_id"], r["ok"], r["empty"], r["value"]) for r in found] == [
+        ("a", True, False, None), (None, False, False, b"["), (None, False, True, None)]
+
+
 def test_notification_records_that_do_not_read_back(spark):
     good = b'{"notification_id":"n","customer_id":"c","alert_id":"a","channel":"SMS","created_at":5}'
     rows = records.decode_notifications(envelope_df(spark, [

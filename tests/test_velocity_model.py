@@ -67,3 +67,10 @@ def test_decisions_hold_over_many_join_partitions(spark, span):
         own = [row for row in rows if row[0] == key]
         expected = sequential_velocity([row[3] for row in own])
         assert [found[key, row[2]] for row in own] == expected
+
+
+def test_only_records_with_the_wanted_history_sizes(spark):
+    rows = random_sequences(40, seed=3)
+    keyed = spark.createDataFrame(rows, "key string, partition int, offset bigint, t_ms bigint")
+    every = velocity_flags(keyed, chunk_span=5).where("history_size in (2, 5)").collect()
+    assert sorted(velocity_flags(keyed, chunk_span=5, sizes=[2, 5]).collect()) == sorted(every) != []
