@@ -42,7 +42,7 @@ def backtest(transactions: DataFrame, thresholds=THRESHOLDS, limits=LIMITS, wind
     pairs = spark.createDataFrame(list(product(limits, windows_s)), "velocity_limit int, window_seconds int")
     fired = None
     for seconds in windows_s:
-        flags = velocity_flags(keyed, seconds * 1000).filter(F.col("history_size").isin(list(limits))).select(
+        flags = velocity_flags(keyed, seconds * 1000, sizes=limits).select(
             F.col("history_size").alias("velocity_limit"), F.lit(seconds).alias("window_seconds"), "txn_id",
             "account_id", F.lit(False).alias("high"))
         fired = flags if fired is None else fired.unionByName(flags)
