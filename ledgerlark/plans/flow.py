@@ -11,7 +11,7 @@ from ledgerlark.plans.notifier import OUTCOME_SCHEMA, ingest_batch
 from ledgerlark.session import ensure_utc, run_folder
 from ledgerlark.sources import records
 from ledgerlark.sources.sinks import read_keyed, read_sink
-from ledgerlark.sources.tables import read_table
+from ledgerlark.sources.tables import read_spread, read_table
 
 
 def run_flow(log: DataFrame, accounts: DataFrame, out_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def run_flow(log: DataFrame, accounts: DataFrame, out_dir: str) -> DataFrame:
     on the same log rewrites the same records.
     """
     spark = log.sparkSession
-    run_detector(log, f"{out_dir}/detector")
+    decoded = run_detector(log, f"{out_dir}/detector")
     alerts = read_keyed(spark, f"{out_dir}/detector/alerts", records.POSITION, records.ENVELOPE_SCHEMA)
     markers = spark.createDataFrame([], "consumer_group string, event_id string")
     ingest_batch(alerts, markers, accounts, f"{out_dir}/notifier", batch_id=0)
@@ -31,15 +31,14 @@ def run_flow(log: DataFrame, accounts: DataFrame, out_dir: str) -> DataFrame:
              .groupBy("partition", rules.source_offset(F.col("offset")).alias("offset"))
              .agg(F.max(F.when(~by_velocity, F.col("outcome"))).alias("amount_alert"),
                   F.max(F.when(by_velocity, F.col("outcome"))).alias("velocity_alert")))
-    fate = (F.when(F.col("value").isNull(), F.lit("NULL_VALUE")).when(F.col("ok"), F.lit("DECODED"))
+    fate = (F.when(F.col("empty"), F.lit("NULL_VALUE")).when(F.col("ok"), F.lit("DECODED"))
             .otherwise(F.lit("UNDECODABLE")))
-    decoded = records.distinct_records(records.decode_transactions(log))
-    return (decoded.select("partition", "offset", "txn_id", fate.alias("fate"))
+    return (records.distinct_records(decoded).select("partition", "offset", "txn_id", fate.alias("fate"))
             .join(taken, ["partition", "offset"], "left"))
 
 
 def payment_flow(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every transaction record: decoded or not, and how the notifier took each alert it raised."""
     ensure_utc(spark)
-    return run_flow(read_table(spark, folder, "txn_log"), read_table(spark, folder, "accounts"),
+    return run_flow(read_spread(spark, folder, "txn_log"), read_table(spark, folder, "accounts"),
                     run_folder(spark, "payment-flow"))
