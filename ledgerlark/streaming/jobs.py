@@ -38,7 +38,8 @@ def start_detector(spark: SparkSession, source: str, out_dir: str, checkpoint: s
     written first: if that fails, the query stops before any alert of this or a later batch is written.  Alerts go to
     ``<out_dir>/alerts``.  A batch rerun after a restart replaces what it had written.
     """
-    decoded = records.decode_transactions(envelope_stream(spark, source))
+    decoded = records.decode_transactions(envelope_stream(spark, source)).select(
+        *rules.RULE_COLUMNS, *dl.failure_columns())
     stream = velocity.with_entries(decoded, rules.keyed_transactions(decoded), window_ms, limit, chunk_span)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
