@@ -62,7 +62,7 @@ def start_velocity_stream(spark: SparkSession, source: str, out_dir: str, checkp
                           window_ms: int = 60_000, limit: int = 5,
                           chunk_span: int = velocity.CHUNK_SPAN) -> StreamingQuery:
     """Velocity alerts alone, as a stateful stream."""
-    decoded = records.decode_transactions(envelope_stream(spark, source)).where("ok")
+    decoded = records.decode_transactions(envelope_stream(spark, source)).where("ok").select(*rules.RULE_COLUMNS)
     stream = velocity.with_entries(decoded, rules.keyed_transactions(decoded), window_ms, limit, chunk_span)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
