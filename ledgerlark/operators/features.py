@@ -1,20 +1,23 @@
 """What was known about an account just before each of its transactions, as training rows for a fraud model.
 
-A history holds the account's transactions at strictly earlier event times, so nothing later ever changes a row.  Counts
-over a trailing span are the difference of two running totals, which takes one pass over the points in time, however many
-transactions a span holds.  Running totals are made in pieces of bounded time and then joined up, so a busy account is
-spread over many tasks.
+A history holds the account's transactions at strictly earlier event times, so nothing later ever changes a row.  Most
+accounts have few transactions a week: theirs are brought together once, and each looks back over its spans.
+
+For busy accounts, counts over a trailing span are the difference of two running totals, which takes one pass over the
+points in time, however many transactions a span holds.  Running totals are made in pieces of bounded time and then joined
+up, so a busy account is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 PIECE_MS = HOUR_MS
+BUSY = 1000  # transactions in a week; looking back over more of them takes longer than running totals
 
 FEATURE_COLUMNS = ["txn_id", "account_id", "event_time", "amount", "txns_1h", "txns_24h", "txns_7d", "amount_24h",
                    "merchants_7d", "ms_since_last", "new_merchant", "alerted"]
@@ -59,13 +62,24 @@ def _over(name: str, span: int) -> Column:
     return F.max(F.when(F.col("span") == 0, F.col(name))) - F.max(F.when(F.col("span") == span, F.col(name)))
 
 
-def transaction_features(transactions: DataFrame, alerted: DataFrame, piece_ms: int = PIECE_MS) -> DataFrame:
-    """One row per transaction with its account's history before it.
+def looked_back(txns: DataFrame) -> DataFrame:
+    """``txns`` with the history columns, each from the rows before it; they move between tasks once, by account."""
+    def before(span: int | None, *keys: str) -> WindowSpec:
+        start = Window.unboundedPreceding if span is None else -span
+        return Window.partitionBy("account_id", *keys).orderBy("at").rangeBetween(start, -1)
 
-    ``transactions`` has one row per ``txn_id`` with account_id, event_time, amount, currency and merchant_id; only the
-    last may be null.  ``alerted`` has the ``txn_id`` of each alert, repeats allowed.
-    """
-    txns = transactions.withColumn("at", F.unix_millis("event_time"))
+    return txns.select(
+        "txn_id", "account_id", "event_time", "amount",
+        F.count("*").over(before(HOUR_MS)).alias("txns_1h"), F.count("*").over(before(DAY_MS)).alias("txns_24h"),
+        F.count("*").over(before(WEEK_MS)).alias("txns_7d"),
+        F.coalesce(F.sum("amount").over(before(DAY_MS, "currency")), F.lit(0)).cast("decimal(24,2)").alias("amount_24h"),
+        F.size(F.collect_set("merchant_id").over(before(WEEK_MS))).cast("bigint").alias("merchants_7d"),
+        (F.col("at") - F.max("at").over(before(None))).alias("ms_since_last"),
+        (F.col("merchant_id").isNotNull() & (F.count("*").over(before(None, "merchant_id")) == 0)).alias("new_merchant"))
+
+
+def totalled(txns: DataFrame, piece_ms: int = PIECE_MS) -> DataFrame:
+    """``txns`` with the history columns, from running totals over pieces of time."""
     shop = ["account_id", "merchant_id"]
     # A merchant counts from each visit on until a week later or the next visit, whichever is first.
     visits = totals_before(txns.where(F.col("merchant_id").isNotNull()).select(*shop, "at").distinct()
@@ -98,8 +112,25 @@ def transaction_features(transactions: DataFrame, alerted: DataFrame, piece_ms:
 
     return (txns.join(known, ["account_id", "at"]).join(spent, [*purse, "at"])
             .join(visits, [*shop, "at"], "left")
-            .join(alerted.select("txn_id", F.lit(True).alias("alerted")).distinct(), "txn_id", "left")
             .withColumn("ms_since_last", F.col("at") - F.col("last"))
             .withColumn("new_merchant", F.col("merchant_id").isNotNull() & F.col("visited").isNull())
+            .select(*[c for c in FEATURE_COLUMNS if c != "alerted"]))
+
+
+def transaction_features(transactions: DataFrame, alerted: DataFrame, piece_ms: int = PIECE_MS,
+                         busy: int = BUSY) -> DataFrame:
+    """One row per transaction with its account's history before it.
+
+    ``transactions`` has one row per ``txn_id`` with account_id, event_time, amount, currency and merchant_id; only the
+    last may be null.  ``alerted`` has the ``txn_id`` of each alert, repeats allowed.  Accounts with more than ``busy``
+    transactions in some week are spread over many tasks; the rows are the same for every ``busy`` and ``piece_ms``.
+    """
+    txns = transactions.withColumn("at", F.unix_millis("event_time"))
+    # At most one account for every ``busy`` transactions, so the list stays small beside them.
+    crowded = F.broadcast(txns.groupBy("account_id", F.floor(F.col("at") / F.lit(WEEK_MS))).agg(F.count("*").alias("n"))
+                          .where(F.col("n") > busy).select("account_id").distinct())
+    known = (looked_back(txns.join(crowded, "account_id", "left_anti"))
+             .unionByName(totalled(txns.join(crowded, "account_id", "left_semi"), piece_ms)))
+    return (known.join(alerted.select("txn_id", F.lit(True).alias("alerted")).distinct(), "txn_id", "left")
             .withColumn("alerted", F.coalesce("alerted", F.lit(False)))
             .select(*FEATURE_COLUMNS))

@@ -4,7 +4,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from ledgerlark.operators.features import DAY_MS, HOUR_MS, WEEK_MS, transaction_features
+from ledgerlark.operators.features import DAY_MS, HOUR_MS, WEEK_MS, looked_back, transaction_features
 
 START = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 TRANSACTIONS = "txn_id string, account_id string, event_time timestamp, amount decimal(14,2), currency string, merchant_id string"
@@ -35,8 +35,8 @@ def test_equal_to_all_pairs_for_every_piece_size(spark):
     rows = made_up(500)
     transactions = spark.createDataFrame(rows, TRANSACTIONS)
     alerted = spark.createDataFrame([("t3",), ("t3",), ("t8",), ("elsewhere",)], "txn_id string")
-    for piece_ms in (HOUR_MS, 5 * DAY_MS):
-        found = transaction_features(transactions, alerted, piece_ms).collect()
+    for piece_ms, busy in ((HOUR_MS, 0), (5 * DAY_MS, 0), (HOUR_MS, 100), (HOUR_MS, 1000)):
+        found = transaction_features(transactions, alerted, piece_ms, busy).collect()
         assert len(found) == len(rows)
         by_id = {r["txn_id"]: (r[1], r[2].replace(tzinfo=dt.timezone.utc), *r[3:]) for r in found}
         for row in rows:
@@ -46,3 +46,9 @@ def test_equal_to_all_pairs_for_every_piece_size(spark):
 def test_no_transactions(spark):
     nothing = spark.createDataFrame([], TRANSACTIONS)
     assert transaction_features(nothing, nothing).count() == 0
+
+
+def test_calm_accounts_move_between_tasks_once(spark, capsys):
+    transactions = spark.createDataFrame(made_up(20), TRANSACTIONS)
+    looked_back(transactions.selectExpr("*", "unix_millis(event_time) AS at")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
